@@ -1,0 +1,242 @@
+"""Reference SQL of the named queries, for DuckDB over the stored tables as views.
+
+Each constant states what one query returns in plain SQL over the views
+``quotes``, ``listings``, ``text_lines`` and ``quote_feed``. The tests run them
+next to the Spark queries and compare the results. The SQL is written for
+clarity (window functions, self-joins), not for speed.
+"""
+
+# Quotes with NaN prices as NULL and the strictly parsed date.
+_DATED = r"""
+dated AS (
+    SELECT ticker,
+           CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+           CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+           CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+           CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+           volume,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS pdate
+    FROM quotes
+)"""
+
+# Quotes whose ticker is listed and whose date is valid.
+_COUNTED = r"""
+counted AS (
+    SELECT ticker, open, close, low, high, volume, pdate AS date, CAST(year(pdate) AS INTEGER) AS year
+    FROM dated
+    WHERE pdate IS NOT NULL AND ticker IN (SELECT ticker FROM listings)
+)"""
+
+# Listings cleaned, then the smallest row per ticker.
+_PICKED = r"""
+cleaned AS (
+    SELECT ticker, exchange,
+           replace(name, '&#39;', '''') AS name,
+           CASE WHEN sector IS NULL OR sector IN ('', 'N/A') THEN NULL ELSE sector END AS sector,
+           CASE WHEN industry IS NULL OR industry IN ('', 'N/A') THEN NULL ELSE industry END AS industry
+    FROM listings
+),
+picked AS (
+    SELECT ticker, exchange, name, sector, industry FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY ticker
+            ORDER BY name NULLS FIRST, sector NULLS FIRST, industry NULLS FIRST, exchange NULLS FIRST) AS rn
+        FROM cleaned)
+    WHERE rn = 1
+)"""
+
+# Per ticker-year summary over ``counted``.
+_SUMMARY = r"""
+spans AS (
+    SELECT ticker, year, min(date) AS first_date, max(date) AS last_date,
+           min(low) AS min_price, max(high) AS max_price,
+           CAST(sum(volume) AS BIGINT) AS total_volume, count(*) AS quote_count,
+           CAST(sum(volume) AS DOUBLE) / nullif(count(volume), 0) AS avg_volume
+    FROM counted GROUP BY ticker, year
+),
+close_days AS (
+    SELECT ticker, year, min(date) AS d1, max(date) AS d2
+    FROM counted WHERE close IS NOT NULL GROUP BY ticker, year
+),
+boundary AS (
+    SELECT c.ticker, c.year,
+           min(CASE WHEN q.date = c.d1 THEN q.close END) AS first_close,
+           min(CASE WHEN q.date = c.d2 THEN q.close END) AS last_close
+    FROM close_days c JOIN counted q ON q.ticker = c.ticker AND q.year = c.year AND q.close IS NOT NULL
+    GROUP BY c.ticker, c.year
+),
+summary AS (
+    SELECT s.ticker, s.year, s.first_date, s.last_date, b.first_close, b.last_close,
+           s.min_price, s.max_price, s.total_volume, s.quote_count, s.avg_volume,
+           100.0 * (b.last_close - b.first_close) / nullif(b.first_close, 0) AS perc_dif
+    FROM spans s LEFT JOIN boundary b ON s.ticker = b.ticker AND s.year = b.year
+)"""
+
+_BASE = "WITH " + ",".join([_DATED, _COUNTED, _PICKED, _SUMMARY])
+
+# Classified member ticker-years with growth.
+_MEMBERS = r""",
+members AS (
+    SELECT p.industry, p.sector, s.year, s.ticker, s.first_close, s.last_close, s.total_volume,
+           s.perc_dif AS growth
+    FROM summary s JOIN picked p ON s.ticker = p.ticker
+    WHERE p.sector IS NOT NULL AND p.industry IS NOT NULL
+),
+growth AS (
+    SELECT industry, sector, year,
+           100.0 * (sum(last_close) FILTER (WHERE first_close IS NOT NULL)
+                    - sum(first_close) FILTER (WHERE first_close IS NOT NULL))
+                 / nullif(sum(first_close) FILTER (WHERE first_close IS NOT NULL), 0) AS industry_growth
+    FROM members GROUP BY industry, sector, year
+),
+gainers AS (
+    SELECT industry, sector, year, ticker AS best_grown_stock, growth AS stock_growth FROM (
+        SELECT *, row_number() OVER (PARTITION BY industry, sector, year ORDER BY growth DESC, ticker) AS rn
+        FROM members WHERE growth IS NOT NULL)
+    WHERE rn = 1
+),
+leaders AS (
+    SELECT industry, sector, year, ticker AS best_volume_stock, total_volume AS volume FROM (
+        SELECT *, row_number() OVER (PARTITION BY industry, sector, year ORDER BY total_volume DESC, ticker) AS rn
+        FROM members WHERE total_volume IS NOT NULL)
+    WHERE rn = 1
+),
+report AS (
+    SELECT g.industry, g.sector, g.year, g.industry_growth, a.best_grown_stock, a.stock_growth,
+           l.best_volume_stock, l.volume
+    FROM growth g
+    LEFT JOIN gainers a USING (industry, sector, year)
+    LEFT JOIN leaders l USING (industry, sector, year)
+)"""
+
+_REASONS = r"""
+WITH tagged AS (
+    SELECT q.*, reason IS NULL AS valid
+    FROM (
+        SELECT *,
+               CASE WHEN ticker NOT IN (SELECT ticker FROM listings) THEN 'unknown_ticker'
+                    WHEN pdate IS NULL{leap} THEN 'invalid_date' END AS reason
+        FROM (
+            SELECT *,
+                   CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                        THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS pdate
+            FROM quotes)
+    ) q
+)"""
+
+VALIDATE_QUOTES = _REASONS.format(leap="") + r"""
+SELECT ticker, open, close, adj_close, low, high, volume, date, valid, reason FROM tagged"""
+
+VALIDATE_QUOTES_LEAP_RULE = _REASONS.format(
+    leap=" OR (month(pdate) = 2 AND day(pdate) = 29)"
+) + r"""
+SELECT ticker, open, close, adj_close, low, high, volume, date, valid, reason FROM tagged"""
+
+CURATE_QUOTES = "WITH " + ",".join([_DATED, _COUNTED]) + r"""
+SELECT ticker, open, close, low, high, volume, date, year FROM counted"""
+
+CURATE_LISTINGS = "WITH " + _PICKED + r"""
+SELECT ticker, exchange, name, sector, industry FROM cleaned"""
+
+DISTINCT_LISTINGS = "WITH " + _PICKED + r"""
+SELECT ticker, exchange, name, sector, industry FROM picked"""
+
+CLASSIFIED_LISTINGS = "WITH " + _PICKED + r"""
+SELECT ticker, exchange, name, sector, industry FROM picked WHERE sector IS NOT NULL AND industry IS NOT NULL"""
+
+INDUSTRY_MEMBERSHIP = "WITH " + _PICKED + r""",
+pairs AS (
+    SELECT industry, sector, count(*) AS n_stocks FROM picked
+    WHERE sector IS NOT NULL AND industry IS NOT NULL GROUP BY industry, sector
+)
+SELECT industry, sector, n_stocks, count(*) OVER (PARTITION BY industry) AS n_sectors FROM pairs"""
+
+LISTING_CONFLICTS = r"""
+SELECT ticker, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM listings l2 WHERE l2.ticker = l.ticker)) AS n_versions
+FROM listings l GROUP BY ticker HAVING count(*) > 1"""
+
+ENRICHED_QUOTES = "WITH " + ",".join([_DATED, _COUNTED, _PICKED]) + r"""
+SELECT c.ticker, c.date, c.year, c.open, c.close, c.low, c.high, c.volume, p.name, p.sector, p.industry
+FROM counted c JOIN picked p ON c.ticker = p.ticker"""
+
+YEARLY_TICKER_SUMMARY = _BASE + r"""
+SELECT ticker, year, first_date, last_date, first_close, last_close, min_price, max_price,
+       total_volume, quote_count, avg_volume FROM summary"""
+
+YEARLY_PRICE_RANGE = _BASE + "\nSELECT ticker, year, min_price, max_price FROM summary"
+YEARLY_AVG_VOLUME = _BASE + "\nSELECT ticker, year, avg_volume FROM summary"
+YEARLY_TOTAL_VOLUME = _BASE + "\nSELECT ticker, year, total_volume FROM summary"
+YEARLY_DATE_SPAN = _BASE + "\nSELECT ticker, year, first_date, last_date FROM summary"
+YEARLY_FIRST_LAST_CLOSE = _BASE + "\nSELECT ticker, year, first_close, last_close FROM summary"
+YEARLY_PCT_CHANGE = _BASE + "\nSELECT ticker, year, perc_dif FROM summary"
+
+STOCK_YEARLY_REPORT = _BASE + r"""
+SELECT s.ticker, p.name, s.year, s.perc_dif, s.min_price, s.max_price, s.avg_volume
+FROM summary s JOIN picked p ON s.ticker = p.ticker"""
+
+STOCK_YEARLY_REPORT_LEAP_RULE = STOCK_YEARLY_REPORT.replace(
+    "WHERE pdate IS NOT NULL AND", "WHERE pdate IS NOT NULL AND NOT (month(pdate) = 2 AND day(pdate) = 29) AND"
+)
+
+STOCK_YEARLY_REPORT_LEFT = STOCK_YEARLY_REPORT.replace(
+    "WHERE pdate IS NOT NULL AND ticker IN (SELECT ticker FROM listings)", "WHERE pdate IS NOT NULL"
+).replace("FROM summary s JOIN picked p", "FROM summary s LEFT JOIN picked p")
+
+STOCK_REPORT_PREVIEW = STOCK_YEARLY_REPORT + "\nORDER BY s.ticker, s.year LIMIT 20"
+
+YEARLY_TOP_GAINERS = _BASE + r""",
+ranked AS (
+    SELECT s.year, s.ticker, p.name, s.perc_dif,
+           row_number() OVER (PARTITION BY s.year ORDER BY s.perc_dif DESC, s.ticker) AS rank
+    FROM summary s JOIN picked p ON s.ticker = p.ticker
+    WHERE s.perc_dif IS NOT NULL
+)
+SELECT year, CAST(rank AS INTEGER) AS rank, ticker, name, perc_dif FROM ranked WHERE rank <= 10"""
+
+INDUSTRY_YEARLY_REPORT = _BASE + _MEMBERS + "\nSELECT * FROM report"
+
+INDUSTRY_GROWTH = _BASE + _MEMBERS + "\nSELECT industry, sector, year, industry_growth FROM report"
+
+INDUSTRY_TOP_GAINER = _BASE + _MEMBERS + "\nSELECT industry, sector, year, best_grown_stock, stock_growth FROM report"
+
+INDUSTRY_TOP_VOLUME = _BASE + _MEMBERS + "\nSELECT industry, sector, year, best_volume_stock, volume FROM report"
+
+INDUSTRY_REPORT_PREVIEW = _BASE + _MEMBERS + "\nSELECT * FROM report ORDER BY industry, sector, year LIMIT 20"
+
+_TIES = r""",
+top_g AS (SELECT industry, sector, year, max(growth) AS g FROM members GROUP BY ALL),
+top_v AS (SELECT industry, sector, year, max(total_volume) AS v FROM members GROUP BY ALL),
+tie_g AS (
+    SELECT m.industry, m.sector, m.year, m.ticker AS best_grown_stock, m.growth AS stock_growth
+    FROM members m JOIN top_g t USING (industry, sector, year) WHERE m.growth = t.g
+),
+tie_v AS (
+    SELECT m.industry, m.sector, m.year, m.ticker AS best_volume_stock, m.total_volume AS volume
+    FROM members m JOIN top_v t USING (industry, sector, year) WHERE m.total_volume = t.v
+)"""
+
+INDUSTRY_TOP_GAINER_TIES = _BASE + _MEMBERS + _TIES + "\nSELECT * FROM tie_g"
+
+INDUSTRY_YEARLY_REPORT_TIES = _BASE + _MEMBERS + _TIES + r"""
+SELECT g.industry, g.sector, g.year, g.industry_growth, a.best_grown_stock, a.stock_growth,
+       b.best_volume_stock, b.volume
+FROM growth g JOIN tie_g a USING (industry, sector, year) JOIN tie_v b USING (industry, sector, year)"""
+
+UNKNOWN_TICKER_QUOTES = r"""
+SELECT ticker, count(*) AS n_rows FROM quotes
+WHERE ticker NOT IN (SELECT ticker FROM listings) GROUP BY ticker"""
+
+REJECTED_QUOTE_SUMMARY = _REASONS.format(leap="") + r"""
+SELECT reason, count(*) AS n_rows, count(DISTINCT ticker) AS n_tickers FROM tagged
+WHERE reason IS NOT NULL GROUP BY reason"""
+
+LISTINGS_WITHOUT_QUOTES = "WITH " + _DATED + r"""
+SELECT DISTINCT ticker FROM listings
+WHERE ticker NOT IN (SELECT ticker FROM dated WHERE pdate IS NOT NULL)"""
+
+DUPLICATE_QUOTE_DATES = "WITH " + ",".join([_DATED, _COUNTED]) + r"""
+SELECT ticker, date, count(*) AS n_rows, count(DISTINCT close) AS n_closes,
+       min(close) AS min_close, max(close) AS max_close
+FROM counted GROUP BY ticker, date HAVING count(*) >= 2"""

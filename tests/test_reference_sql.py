@@ -1,0 +1,72 @@
+"""Each named query equals its reference SQL run in DuckDB on the same tables."""
+
+import os
+
+import pytest
+
+from stockyard.plans import queries as Q
+from stockyard.plans import reference_sql as R
+from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import data_root
+
+CASES = {
+    "validate_quotes": (Q.validate_quotes, R.VALIDATE_QUOTES),
+    "validate_quotes_leap_rule": (Q.validate_quotes_leap_rule, R.VALIDATE_QUOTES_LEAP_RULE),
+    "curate_quotes": (Q.curate_quotes, R.CURATE_QUOTES),
+    "curate_listings": (Q.curate_listings, R.CURATE_LISTINGS),
+    "distinct_listings": (Q.distinct_listings, R.DISTINCT_LISTINGS),
+    "classified_listings": (Q.classified_listings, R.CLASSIFIED_LISTINGS),
+    "industry_membership": (Q.industry_membership, R.INDUSTRY_MEMBERSHIP),
+    "listing_conflicts": (Q.listing_conflicts, R.LISTING_CONFLICTS),
+    "enriched_quotes": (Q.enriched_quotes, R.ENRICHED_QUOTES),
+    "yearly_ticker_summary": (Q.yearly_ticker_summary, R.YEARLY_TICKER_SUMMARY),
+    "yearly_price_range": (Q.yearly_price_range, R.YEARLY_PRICE_RANGE),
+    "yearly_avg_volume": (Q.yearly_avg_volume, R.YEARLY_AVG_VOLUME),
+    "yearly_total_volume": (Q.yearly_total_volume, R.YEARLY_TOTAL_VOLUME),
+    "yearly_date_span": (Q.yearly_date_span, R.YEARLY_DATE_SPAN),
+    "yearly_first_last_close": (Q.yearly_first_last_close, R.YEARLY_FIRST_LAST_CLOSE),
+    "yearly_pct_change": (Q.yearly_pct_change, R.YEARLY_PCT_CHANGE),
+    "stock_yearly_report": (Q.stock_yearly_report, R.STOCK_YEARLY_REPORT),
+    "stock_yearly_report_leap_rule": (Q.stock_yearly_report_leap_rule, R.STOCK_YEARLY_REPORT_LEAP_RULE),
+    "stock_yearly_report_left": (Q.stock_yearly_report_left, R.STOCK_YEARLY_REPORT_LEFT),
+    "yearly_top_gainers": (Q.yearly_top_gainers, R.YEARLY_TOP_GAINERS),
+    "industry_yearly_report": (Q.industry_yearly_report, R.INDUSTRY_YEARLY_REPORT),
+    "industry_yearly_report_ties": (Q.industry_yearly_report_ties, R.INDUSTRY_YEARLY_REPORT_TIES),
+    "industry_growth": (Q.industry_growth, R.INDUSTRY_GROWTH),
+    "industry_top_gainer": (Q.industry_top_gainer, R.INDUSTRY_TOP_GAINER),
+    "industry_top_gainer_ties": (Q.industry_top_gainer_ties, R.INDUSTRY_TOP_GAINER_TIES),
+    "industry_top_volume": (Q.industry_top_volume, R.INDUSTRY_TOP_VOLUME),
+    "unknown_ticker_quotes": (Q.unknown_ticker_quotes, R.UNKNOWN_TICKER_QUOTES),
+    "rejected_quote_summary": (Q.rejected_quote_summary, R.REJECTED_QUOTE_SUMMARY),
+    "listings_without_quotes": (Q.listings_without_quotes, R.LISTINGS_WITHOUT_QUOTES),
+    "duplicate_quote_dates": (Q.duplicate_quote_dates, R.DUPLICATE_QUOTE_DATES),
+}
+
+ORDERED = {
+    "stock_report_preview": (Q.stock_report_preview, R.STOCK_REPORT_PREVIEW),
+    "industry_report_preview": (Q.industry_report_preview, R.INDUSTRY_REPORT_PREVIEW),
+}
+
+
+def _folders():
+    root = data_root()
+    names = ["sf0.01", "odd"]
+    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))] or [
+        os.path.join(root, "sf0.001")
+    ]
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, folder, name):
+    query, sql = CASES[name]
+    columns, rows = duckdb_rows(folder, sql)
+    assert_same_rows(query(spark, folder), columns, rows)
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_preview_matches_reference_sql_in_order(spark, folder, name):
+    query, sql = ORDERED[name]
+    columns, rows = duckdb_rows(folder, sql)
+    assert_same_rows(query(spark, folder), columns, rows, ordered=True)
