@@ -240,3 +240,67 @@ DUPLICATE_QUOTE_DATES = "WITH " + ",".join([_DATED, _COUNTED]) + r"""
 SELECT ticker, date, count(*) AS n_rows, count(DISTINCT close) AS n_closes,
        min(close) AS min_close, max(close) AS max_close
 FROM counted GROUP BY ticker, date HAVING count(*) >= 2"""
+
+# Distinct valid feed messages at their earliest arrival, and the final version per ticker-date.
+_FEED = r"""
+firsts AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY msg_id ORDER BY arrived_at, ticker, date, open, close, adj_close, low, high, volume) AS rn
+        FROM quote_feed)
+    WHERE rn = 1
+),
+accepted AS (
+    SELECT * FROM (
+        SELECT msg_id, ticker,
+               CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                    THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
+               open, close, adj_close, low, high, volume, arrived_at
+        FROM firsts WHERE ticker IN (SELECT ticker FROM listings))
+    WHERE date IS NOT NULL
+),
+finals AS (
+    SELECT ticker, date, open, close, low, high, volume, msg_id, arrived_at, versions FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY msg_id DESC) AS rn,
+               count(*) OVER (PARTITION BY ticker, date) AS versions
+        FROM accepted)
+    WHERE rn = 1
+)"""
+
+_MERGED = r""",
+merged AS (
+    SELECT ticker, open, close, low, high, volume, date, year, 'history' AS source FROM history h
+    WHERE NOT EXISTS (SELECT 1 FROM finals f WHERE f.ticker = h.ticker AND f.date = h.date)
+    UNION ALL
+    SELECT ticker, open, close, low, high, volume, date, CAST(year(date) AS INTEGER), 'feed' FROM finals
+)"""
+
+MERGE_FEED_INTO_QUOTES = (
+    "WITH " + ",".join([_DATED, _COUNTED.replace("counted AS", "history AS"), _FEED]) + _MERGED
+    + "\nSELECT * FROM merged"
+)
+
+STOCK_YEARLY_REPORT_WITH_FEED = (
+    "WITH " + ",".join([_DATED, _COUNTED.replace("counted AS", "history AS"), _FEED]) + _MERGED
+    + ",\ncounted AS (SELECT * FROM merged),"
+    + ",".join([_PICKED, _SUMMARY])
+    + r"""
+SELECT s.ticker, p.name, s.year, s.perc_dif, s.min_price, s.max_price, s.avg_volume
+FROM summary s JOIN picked p ON s.ticker = p.ticker"""
+)
+
+FEED_CORRECTIONS = "WITH " + _FEED + r"""
+SELECT ticker, date, count(*) AS n_versions,
+       first(close ORDER BY msg_id) AS first_close, last(close ORDER BY msg_id) AS final_close
+FROM accepted GROUP BY ticker, date HAVING count(*) >= 2"""
+
+FEED_ARRIVAL_LAG = "WITH " + _FEED + r""",
+lags AS (SELECT date, date_diff('day', date, CAST(timezone('UTC', arrived_at) AS DATE)) AS lag FROM accepted)
+SELECT date, count(*) AS n_messages, CAST(max(lag) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 2) AS late_messages
+FROM lags GROUP BY date"""
+
+QUOTE_FEED_INGEST = "WITH " + _FEED + r"""
+SELECT msg_id, ticker, date, open, close, adj_close, low, high, volume, arrived_at FROM accepted"""
+
+QUOTE_FEED_UPSERT = "WITH " + _FEED + "\nSELECT * FROM finals"

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from stockyard.plans import feed_queries as FQ
 from stockyard.plans import queries as Q
 from stockyard.plans import reference_sql as R
 from tests.compare import assert_same_rows, duckdb_rows
@@ -40,6 +41,10 @@ CASES = {
     "rejected_quote_summary": (Q.rejected_quote_summary, R.REJECTED_QUOTE_SUMMARY),
     "listings_without_quotes": (Q.listings_without_quotes, R.LISTINGS_WITHOUT_QUOTES),
     "duplicate_quote_dates": (Q.duplicate_quote_dates, R.DUPLICATE_QUOTE_DATES),
+    "merge_feed_into_quotes": (FQ.merge_feed_into_quotes, R.MERGE_FEED_INTO_QUOTES),
+    "stock_yearly_report_with_feed": (FQ.stock_yearly_report_with_feed, R.STOCK_YEARLY_REPORT_WITH_FEED),
+    "feed_corrections": (FQ.feed_corrections, R.FEED_CORRECTIONS),
+    "feed_arrival_lag": (FQ.feed_arrival_lag, R.FEED_ARRIVAL_LAG),
 }
 
 ORDERED = {
