@@ -304,3 +304,22 @@ QUOTE_FEED_INGEST = "WITH " + _FEED + r"""
 SELECT msg_id, ticker, date, open, close, adj_close, low, high, volume, arrived_at FROM accepted"""
 
 QUOTE_FEED_UPSERT = "WITH " + _FEED + "\nSELECT * FROM finals"
+
+_FEED_COUNTED = r""",
+counted AS (
+    SELECT ticker,
+           CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+           CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+           CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+           CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+           volume, date, CAST(year(date) AS INTEGER) AS year
+    FROM finals
+),"""
+
+STREAMING_STOCK_YEARLY_REPORT = "WITH " + _FEED + _FEED_COUNTED + ",".join([_PICKED, _SUMMARY]) + r"""
+SELECT s.ticker, p.name, s.year, s.perc_dif, s.min_price, s.max_price, s.avg_volume
+FROM summary s JOIN picked p ON s.ticker = p.ticker"""
+
+STREAMING_INDUSTRY_YEARLY_REPORT = (
+    "WITH " + _FEED + _FEED_COUNTED + ",".join([_PICKED, _SUMMARY]) + _MEMBERS + "\nSELECT * FROM report"
+)

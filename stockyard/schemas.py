@@ -108,3 +108,31 @@ VALIDATED_QUOTES = StructType(
     RAW_QUOTES.fields
     + [StructField("valid", BooleanType(), True), StructField("reason", StringType(), True)]
 )
+
+# Accepted feed messages: one row per msg_id at its earliest arrival.
+FEED_MESSAGES = _schema(
+    ("msg_id", LongType()),
+    ("ticker", StringType()),
+    ("date", DateType()),
+    ("open", DoubleType()),
+    ("close", DoubleType()),
+    ("adj_close", DoubleType()),
+    ("low", DoubleType()),
+    ("high", DoubleType()),
+    ("volume", LongType()),
+    ("arrived_at", TimestampType()),
+)
+
+# The keyed quote table kept from the feed: one row per ticker and date.
+FEED_QUOTES = _schema(
+    ("ticker", StringType()),
+    ("date", DateType()),
+    ("open", DoubleType()),
+    ("close", DoubleType()),
+    ("low", DoubleType()),
+    ("high", DoubleType()),
+    ("volume", LongType()),
+    ("msg_id", LongType()),
+    ("arrived_at", TimestampType()),
+    ("versions", LongType()),
+)
