@@ -11,11 +11,13 @@ def parse_quote_date(text: Column) -> Column:
     """The calendar date written in ``text``, or NULL when it is not a real Gregorian date.
 
     ``2016-1-5`` and ``2000-02-29`` parse; ``2016-02-30``, ``1900-02-29``,
-    ``2016/03/04``, ``20160304`` and text with surrounding spaces give NULL.
-    The pattern check comes first because the lenient parser also accepts
-    three-digit months and days.
+    ``2016/03/04``, ``20160304``, year ``0000`` and text with surrounding spaces
+    give NULL. The pattern check comes first because the cast alone also
+    accepts a bare year or a trailing time; behind it the cast only has to
+    check the day of the month, which it does without a formatter.
     """
-    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, "yyyy-M-d"))
+    shaped = text.rlike(DATE_TEXT_PATTERN) & ~text.startswith("0000-")
+    return F.when(shaped, text.try_cast("date"))
 
 
 def is_leap_day(date: Column) -> Column:

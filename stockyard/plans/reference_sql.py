@@ -15,7 +15,7 @@ dated AS (
            CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
            CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
            volume,
-           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(date, '0000-')
                 THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS pdate
     FROM quotes
 )"""
@@ -119,7 +119,7 @@ WITH tagged AS (
                     WHEN pdate IS NULL{leap} THEN 'invalid_date' END AS reason
         FROM (
             SELECT *,
-                   CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                   CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND NOT starts_with(date, '0000-')
                         THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS pdate
             FROM quotes)
     ) q
@@ -253,7 +253,7 @@ firsts AS (
 accepted AS (
     SELECT * FROM (
         SELECT msg_id, ticker,
-               CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+               CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(date, '0000-')
                     THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
                open, close, adj_close, low, high, volume, arrived_at
         FROM firsts WHERE ticker IN (SELECT ticker FROM listings))

@@ -54,6 +54,8 @@ def parse_date(text):
     if text is None or not DATE.fullmatch(text):
         return None
     y, m, d = (int(p) for p in text.split("-"))
+    if y == 0:
+        return None
     try:
         return dt.date(y, m, d)
     except ValueError:
