@@ -36,6 +36,11 @@ def stock_report_for_curated(curated: DataFrame, listings: DataFrame) -> DataFra
     return stock_report_from_summary(summary.join(distinct_listings(listings), "ticker", "inner"))
 
 
+def sorted_report(report: DataFrame, keys) -> DataFrame:
+    """The report in ascending key order (a range-partitioned sort, no single-task step)."""
+    return report.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def preview(report: DataFrame, keys, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows in key order; planned as a per-task top-n before one small merge."""
     return report.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
