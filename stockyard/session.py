@@ -1,5 +1,6 @@
 """Session helpers: where jobs may write scratch output."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -8,22 +9,29 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; every executor can read it."""
+    """The shared folder for scratch output that every executor can read.
+
+    It is ``spark.checkpoint.dir`` when the session names one, else the
+    checkpoint directory set on the Spark context. A local session with
+    neither gets a fresh temporary folder as its checkpoint directory; a
+    cluster session with neither is refused, since a machine-local folder is
+    not shared.
+    """
     base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set: name a folder on shared storage that every executor can reach"
-        )
-    return base.rstrip("/")
+    if base:
+        return base.rstrip("/")
+    context = spark.sparkContext
+    base = context.getCheckpointDir()
+    if base:
+        return base.rstrip("/")
+    if context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockyard-"))
+        return context.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        f"{CHECKPOINT_DIR_CONF} is not set: name a folder on shared storage that every executor can reach"
+    )
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/stockyard/{purpose}-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the RDD checkpoint directory at the shared folder and return it."""
-    folder = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(f"{folder}/stockyard/rdd-checkpoints")
-    return folder
