@@ -3,8 +3,9 @@
     python -m stockyard <job> --tables <folder> --out <folder>
     spark-submit stockyard/__main__.py <job> --tables <folder> --out <folder>
 
-Jobs: validate, curate, stock-report, industry-report, text-files, ladder, feed.
-Tables are read as ``<folder>/<name>.parquet``; outputs are replaced on rerun.
+Jobs: validate, curate, stock-report, industry-report, text-files, ladder, feed,
+raw-files. Tables are read as ``<folder>/<name>.parquet``; raw-files reads
+``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Outputs are replaced on rerun.
 """
 
 import argparse
@@ -21,7 +22,8 @@ from stockyard.streaming import feed_stream
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="stockyard", description=__doc__.splitlines()[0])
     parser.add_argument(
-        "job", choices=["validate", "curate", "stock-report", "industry-report", "text-files", "ladder", "feed"]
+        "job",
+        choices=["validate", "curate", "stock-report", "industry-report", "text-files", "ladder", "feed", "raw-files"],
     )
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="output folder or table path")
@@ -43,6 +45,9 @@ def main(argv=None) -> None:
     elif args.job == "ladder":
         curated = curate_quotes(read_quotes(spark, args.tables), read_listings(spark, args.tables))
         print(sampling.replica_ladder(curated, args.out))
+    elif args.job == "raw-files":
+        folder = args.tables.rstrip("/")
+        print(jobs.raw_files_job(spark, [f"{folder}/prices*.csv"], [f"{folder}/listings*.csv"], args.out))
     elif args.job == "feed":
         tables = feed_stream.FeedTables(args.out)
         feed_stream.run_feed(spark, args.tables, read_listings(spark, args.tables), tables, max_files=args.max_files)
