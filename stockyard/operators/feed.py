@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import nan_to_null
 from stockyard.operators.validation import (
+    BROADCAST_MAX_ROWS,
     CURATED_COLUMNS,
     INVALID_DATE,
     UNKNOWN_TICKER,
+    has_at_most,
     listed_tickers,
     quote_date,
 )
@@ -23,8 +25,14 @@ PRICES = ["open", "close", "low", "high", "volume"]
 
 
 def tag_messages(feed: DataFrame, listings: DataFrame) -> DataFrame:
-    """Messages with ``reason`` (unknown_ticker, then invalid_date; NULL when valid) and ``trade_date``."""
+    """Messages with ``reason`` (unknown_ticker, then invalid_date; NULL when valid) and ``trade_date``.
+
+    ``feed`` may be a stream. The listed tickers are broadcast when their count
+    is proven small, and joined by shuffle otherwise.
+    """
     listed = listed_tickers(listings).withColumn("_listed", F.lit(True))
+    if has_at_most(listed, BROADCAST_MAX_ROWS):
+        listed = F.broadcast(listed)
     trade_date = quote_date(F.col("date"))
     reason = F.when(F.col("_listed").isNull(), F.lit(UNKNOWN_TICKER)).when(trade_date.isNull(), F.lit(INVALID_DATE))
     return (

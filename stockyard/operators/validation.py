@@ -12,6 +12,9 @@ from stockyard.functions import is_leap_day, nan_to_null, parse_quote_date
 UNKNOWN_TICKER = "unknown_ticker"
 INVALID_DATE = "invalid_date"
 
+# Largest number of tickers sent to every task as a broadcast lookup.
+BROADCAST_MAX_ROWS = 1_000_000
+
 RAW_COLUMNS = ["ticker", "open", "close", "adj_close", "low", "high", "volume", "date"]
 CURATED_COLUMNS = ["ticker", "open", "close", "low", "high", "volume", "date", "year"]
 PRICE_COLUMNS = ["open", "close", "low", "high"]
@@ -22,6 +25,38 @@ def listed_tickers(listings: DataFrame) -> DataFrame:
     return listings.select("ticker").distinct()
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; counts no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def ticker_lookup(rows: DataFrame, listings: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """A lookup that tells, per ticker of ``rows``, whether it is listed: ``(lookup, holds_listed)``.
+
+    The lookup has columns ``ticker`` and ``_hit``. When the listed tickers are
+    at most ``max_rows``, they are the lookup (``holds_listed`` is True) and are
+    broadcast. Otherwise the lookup is the tickers of ``rows`` that are *not*
+    listed, usually a handful: they are computed from the distinct tickers of
+    ``rows``, written to the checkpoint folder and broadcast when at most
+    ``max_rows``. Beyond that the listed tickers are joined by shuffle, and
+    adaptive execution splits hot tickers. Quote rows are never shuffled while
+    one of the two lookups is small.
+    """
+    listed = listed_tickers(listings)
+    if has_at_most(listed, max_rows):
+        return F.broadcast(listed.withColumn("_hit", F.lit(True))), True
+    unknown = rows.select("ticker").distinct().join(listed, "ticker", "left_anti").withColumn("_hit", F.lit(True))
+    unknown = unknown.checkpoint(eager=True)
+    if has_at_most(unknown, max_rows):
+        return F.broadcast(unknown), False
+    return listed.withColumn("_hit", F.lit(True)), True
+
+
+def is_listed(lookup_holds_listed: bool):
+    """Condition on the joined ``_hit`` column meaning 'the ticker is listed'."""
+    return F.col("_hit").isNotNull() if lookup_holds_listed else F.col("_hit").isNull()
+
+
 def quote_date(date_text, reject_leap_day: bool = False):
     """Parsed quote date; with ``reject_leap_day`` every 29 February is refused too."""
     parsed = parse_quote_date(date_text)
@@ -30,19 +65,19 @@ def quote_date(date_text, reject_leap_day: bool = False):
     return parsed
 
 
-def validate_quotes(quotes: DataFrame, listings: DataFrame, reject_leap_day: bool = False) -> DataFrame:
+def validate_quotes(
+    quotes: DataFrame, listings: DataFrame, reject_leap_day: bool = False, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Every quote row with ``valid`` and ``reason`` (``unknown_ticker``, then ``invalid_date``).
 
     One output row per input row; the eight quote columns are copied unchanged.
-    The ticker check is a left join with the distinct listed tickers; the planner
-    broadcasts them when they are small and otherwise uses a shuffle join, whose
-    hot tickers adaptive execution splits.
+    The ticker check joins a broadcast lookup of bounded size (``ticker_lookup``).
     """
-    listed = listed_tickers(listings).withColumn("_listed", F.lit(True))
+    lookup, holds_listed = ticker_lookup(quotes, listings, max_rows)
     parsed = quote_date(F.col("date"), reject_leap_day)
-    reason = F.when(F.col("_listed").isNull(), F.lit(UNKNOWN_TICKER)).when(parsed.isNull(), F.lit(INVALID_DATE))
+    reason = F.when(~is_listed(holds_listed), F.lit(UNKNOWN_TICKER)).when(parsed.isNull(), F.lit(INVALID_DATE))
     return (
-        quotes.join(listed, "ticker", "left")
+        quotes.join(lookup, "ticker", "left")
         .withColumn("reason", reason)
         .select(*RAW_COLUMNS, F.col("reason").isNull().alias("valid"), "reason")
     )
@@ -69,6 +104,12 @@ def dated_quotes(quotes: DataFrame, reject_leap_day: bool = False) -> DataFrame:
     return to_curated(with_date.filter(F.col("_date").isNotNull()))
 
 
+def keep_listed(rows: DataFrame, listings: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows whose ticker is listed, through a broadcast lookup of bounded size."""
+    lookup, holds_listed = ticker_lookup(rows, listings, max_rows)
+    return rows.join(lookup.select("ticker"), "ticker", "left_semi" if holds_listed else "left_anti")
+
+
 def curate_quotes(quotes: DataFrame, listings: DataFrame, reject_leap_day: bool = False) -> DataFrame:
     """Counted quotes in the curated layout: ticker listed, date valid, no adj_close, date and year typed."""
-    return dated_quotes(quotes, reject_leap_day).join(listed_tickers(listings), "ticker", "left_semi")
+    return keep_listed(dated_quotes(quotes, reject_leap_day), listings)

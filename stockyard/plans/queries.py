@@ -7,6 +7,7 @@ returns a lazy DataFrame. Jobs that store their result live in
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.operators import approx, industry, listings as lst, quality, reports, validation, yearly
 from stockyard.sources.tables import read_listings, read_quotes
@@ -64,6 +65,8 @@ def enriched_quotes(spark: SparkSession, folder: str) -> DataFrame:
     quotes, listings = _inputs(spark, folder)
     curated = validation.dated_quotes(quotes)
     attrs = lst.distinct_listings(listings).select("ticker", "name", "sector", "industry")
+    if validation.has_at_most(attrs, validation.BROADCAST_MAX_ROWS):
+        attrs = F.broadcast(attrs)
     return curated.join(attrs, "ticker", "inner").select(
         "ticker", "date", "year", "open", "close", "low", "high", "volume", "name", "sector", "industry"
     )
