@@ -6,6 +6,8 @@ content, so it counts once, at its earliest arrival. The final version of a
 (ticker, date) is its valid message with the highest msg_id.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +81,23 @@ def final_versions(accepted: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_history(history: DataFrame, finals: DataFrame) -> DataFrame:
+def feed_keys(feed: DataFrame, listings: DataFrame) -> DataFrame:
+    """(ticker, date) pairs having a valid message: the keys a merge replaces."""
+    tagged = tag_messages(feed, listings)
+    return tagged.filter(F.col("reason").isNull()).select("ticker", F.col("trade_date").alias("date")).distinct()
+
+
+def merge_into_history(history: DataFrame, finals: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
     """History rows without a final feed version, plus one row per final version.
 
+    ``replaced`` holds the (ticker, date) keys of the final versions; passing
+    them (see ``feed_keys``) spares recomputing the versions for the anti-join.
     The anti-join is keyed on (ticker, date); a ticker with many quotes per day
-    spreads over tasks by date, and the feed side is broadcast when small.
+    spreads over tasks by date, and the key side is broadcast when small.
     Merging the same feed twice gives the same table.
     """
-    kept = history.join(finals.select("ticker", "date"), ["ticker", "date"], "left_anti").select(
+    keys = finals.select("ticker", "date") if replaced is None else replaced
+    kept = history.join(keys, ["ticker", "date"], "left_anti").select(
         *CURATED_COLUMNS, F.lit("history").alias("source")
     )
     fresh = finals.select(

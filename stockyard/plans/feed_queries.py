@@ -14,8 +14,10 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_feed_into_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The curated history with the final feed version of each ticker and date upserted."""
-    history = curate_quotes(read_quotes(spark, folder), read_listings(spark, folder))
-    return feed.merge_into_history(history, feed.final_versions(_accepted(spark, folder)))
+    listings = read_listings(spark, folder)
+    history = curate_quotes(read_quotes(spark, folder), listings)
+    replaced = feed.feed_keys(read_quote_feed(spark, folder), listings)
+    return feed.merge_into_history(history, feed.final_versions(_accepted(spark, folder)), replaced)
 
 
 def stock_yearly_report_with_feed(spark: SparkSession, folder: str) -> DataFrame:
