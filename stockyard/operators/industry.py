@@ -88,7 +88,12 @@ def all_top_volume(member_rows: DataFrame) -> DataFrame:
 
 
 def industry_report_ties(member_rows: DataFrame) -> DataFrame:
-    """The report with every tied gainer paired with every tied volume leader of the group."""
+    """The report with every tied gainer paired with every tied volume leader of the group.
+
+    The member rows feed three branches with the same summary beneath them;
+    adaptive execution reuses that summary's shuffle, so the quotes are
+    aggregated once.
+    """
     growth = industry_metrics(member_rows).select(*ISY, "industry_growth")
     return (
         growth.join(all_top_gainers(member_rows), ISY, "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import is_leap_day, nan_to_null, parse_quote_date
+from stockyard.session import materialize
 
 UNKNOWN_TICKER = "unknown_ticker"
 INVALID_DATE = "invalid_date"
@@ -37,7 +38,7 @@ def ticker_lookup(rows: DataFrame, listings: DataFrame, max_rows: int = BROADCAS
     at most ``max_rows``, they are the lookup (``holds_listed`` is True) and are
     broadcast. Otherwise the lookup is the tickers of ``rows`` that are *not*
     listed, usually a handful: they are computed from the distinct tickers of
-    ``rows``, written to the checkpoint folder and broadcast when at most
+    ``rows``, written to the shared folder and broadcast when at most
     ``max_rows``. Beyond that the listed tickers are joined by shuffle, and
     adaptive execution splits hot tickers. Quote rows are never shuffled while
     one of the two lookups is small.
@@ -46,7 +47,7 @@ def ticker_lookup(rows: DataFrame, listings: DataFrame, max_rows: int = BROADCAS
     if has_at_most(listed, max_rows):
         return F.broadcast(listed.withColumn("_hit", F.lit(True))), True
     unknown = rows.select("ticker").distinct().join(listed, "ticker", "left_anti").withColumn("_hit", F.lit(True))
-    unknown = unknown.checkpoint(eager=True)
+    unknown = materialize(unknown, "unlisted-tickers")
     if has_at_most(unknown, max_rows):
         return F.broadcast(unknown), False
     return listed.withColumn("_hit", F.lit(True)), True

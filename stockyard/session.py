@@ -35,3 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/stockyard/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used to share a small intermediate between several branches of a plan and to
+    cut long lineage: later stages read the files instead of recomputing.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
