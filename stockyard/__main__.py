@@ -5,7 +5,9 @@
 
 Jobs: validate, curate, stock-report, industry-report, text-files, ladder, feed,
 raw-files. Tables are read as ``<folder>/<name>.parquet``; raw-files reads
-``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Outputs are replaced on rerun.
+``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Each run publishes a new
+version under ``--out`` and prints its path; the feed job keeps its state and
+checkpoints under ``--out`` and resumes from them.
 """
 
 import argparse
@@ -15,6 +17,7 @@ from pyspark.sql import SparkSession
 from stockyard.operators import sampling
 from stockyard.operators.validation import curate_quotes
 from stockyard.plans import jobs
+from stockyard.sources import versions
 from stockyard.sources.tables import read_listings, read_quotes
 from stockyard.streaming import feed_stream
 
@@ -44,7 +47,7 @@ def main(argv=None) -> None:
         print(jobs.text_files_job(spark, args.tables, args.out))
     elif args.job == "ladder":
         curated = curate_quotes(read_quotes(spark, args.tables), read_listings(spark, args.tables))
-        print(sampling.replica_ladder(curated, args.out))
+        print(versions.publish(spark, args.out, lambda path: sampling.replica_ladder(curated, path)))
     elif args.job == "raw-files":
         folder = args.tables.rstrip("/")
         print(jobs.raw_files_job(spark, [f"{folder}/prices*.csv"], [f"{folder}/listings*.csv"], args.out))

@@ -45,5 +45,5 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,9 +1,9 @@
 """Keyed tables kept as a per-batch changelog.
 
-Every micro-batch writes the rows it changed to ``<table>/batch=<id>``,
-replacing that folder, so replaying a batch after a restart rewrites the same
-files. The current table is the latest row per key over all batches. Rows are
-never deleted: a key once present stays present.
+Every micro-batch appends the rows it changed to ``<table>/batch=<id>``. A
+batch replayed after a restart appends the same rows again, which the read
+view folds: the current table is the latest row per key over all batches.
+Nothing is deleted, and a key once present stays present.
 """
 
 from pyspark.errors import AnalysisException
@@ -15,9 +15,9 @@ BATCH = "batch"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
-    """Replace the changelog entry of one batch."""
+    """Append the changed rows of one batch."""
     path = f"{table.rstrip('/')}/{BATCH}={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("append").parquet(path)
     return path
 
 
