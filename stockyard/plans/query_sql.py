@@ -1,4 +1,4 @@
-"""Reference SQL of the named queries, for DuckDB over the stored tables as views.
+"""The named queries stated in plain SQL, for DuckDB over the stored tables as views.
 
 Each constant states what one query returns in plain SQL over the views
 ``quotes``, ``listings``, ``text_lines`` and ``quote_feed``. The tests run them

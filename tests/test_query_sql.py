@@ -1,4 +1,4 @@
-"""Each named query equals its reference SQL run in DuckDB on the same tables."""
+"""Each named query equals its SQL run in DuckDB on the same tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from stockyard.plans import feed_queries as FQ
 from stockyard.plans import queries as Q
-from stockyard.plans import reference_sql as R
+from stockyard.plans import query_sql as R
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
@@ -63,7 +63,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folder, name):
+def test_query_matches_its_sql(spark, folder, name):
     query, sql = CASES[name]
     columns, rows = duckdb_rows(folder, sql)
     assert_same_rows(query(spark, folder), columns, rows)
@@ -71,7 +71,7 @@ def test_query_matches_reference_sql(spark, folder, name):
 
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(ORDERED))
-def test_preview_matches_reference_sql_in_order(spark, folder, name):
+def test_preview_matches_its_sql_in_order(spark, folder, name):
     query, sql = ORDERED[name]
     columns, rows = duckdb_rows(folder, sql)
     assert_same_rows(query(spark, folder), columns, rows, ordered=True)
