@@ -32,6 +32,7 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="output folder or table path")
     parser.add_argument("--leap-rule", action="store_true", help="also reject every 29 February")
     parser.add_argument("--max-files", type=int, default=None, help="feed files per micro-batch")
+    parser.add_argument("--state-horizon", default=None, help="feed state kept per trading date, e.g. '120 days'")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"stockyard-{args.job}").getOrCreate()
@@ -53,7 +54,14 @@ def main(argv=None) -> None:
         print(jobs.raw_files_job(spark, [f"{folder}/prices*.csv"], [f"{folder}/listings*.csv"], args.out))
     elif args.job == "feed":
         tables = feed_stream.FeedTables(args.out)
-        feed_stream.run_feed(spark, args.tables, read_listings(spark, args.tables), tables, max_files=args.max_files)
+        feed_stream.run_feed(
+            spark,
+            args.tables,
+            read_listings(spark, args.tables),
+            tables,
+            max_files=args.max_files,
+            state_horizon=args.state_horizon,
+        )
         print(tables.root)
 
 

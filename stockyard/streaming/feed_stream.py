@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import IntegerType, StructField, StructType
+
 from stockyard import schemas
 from stockyard.operators import industry
 from stockyard.operators.feed import CONTENT, tag_messages
@@ -36,6 +38,9 @@ from stockyard.streaming import changelog
 
 MESSAGE_SCHEMA = schemas.FEED_MESSAGES
 KEYED_SCHEMA = schemas.FEED_QUOTES
+# The keyed changelog is partitioned by year inside each batch folder.
+KEYED_LOG_SCHEMA = StructType(KEYED_SCHEMA.fields + [StructField("year", IntegerType(), True)])
+KEYS = ["ticker", "date"]
 
 
 @dataclass(frozen=True)
@@ -94,12 +99,24 @@ def start_quarantine(tagged: DataFrame, tables: FeedTables, available_now=True,
     return _trigger(writer, available_now, interval).start()
 
 
-def start_messages(tagged: DataFrame, tables: FeedTables, available_now=True, interval="1 minute"):
+def _with_trade_time(tagged: DataFrame, state_horizon: str | None) -> DataFrame:
+    """Valid messages with ``trade_ts``, the trading date as a timestamp, watermarked when a horizon is given.
+
+    With a horizon such as ``"120 days"``, state of trading dates older than the
+    newest trading date seen minus the horizon is dropped, and later messages
+    for those dates are ignored. Without one, every key is kept and any late
+    message is applied.
+    """
+    valid = tagged.filter(F.col("reason").isNull()).withColumn("trade_ts", F.to_timestamp("trade_date"))
+    return valid.withWatermark("trade_ts", state_horizon) if state_horizon else valid
+
+
+def start_messages(tagged: DataFrame, tables: FeedTables, available_now=True, interval="1 minute", state_horizon=None):
     """Accepted messages, one row per msg_id at its earliest arrival."""
     earliest = F.min(F.struct("arrived_at", *[c if c != "date" else "trade_date" for c in CONTENT])).alias("_m")
     accepted = (
-        tagged.filter(F.col("reason").isNull())
-        .groupBy("msg_id")
+        _with_trade_time(tagged, state_horizon)
+        .groupBy("msg_id", "trade_ts")
         .agg(earliest)
         .select(
             "msg_id",
@@ -120,7 +137,7 @@ def start_messages(tagged: DataFrame, tables: FeedTables, available_now=True, in
     return _trigger(writer, available_now, interval).start()
 
 
-def keyed_quotes(tagged: DataFrame) -> DataFrame:
+def keyed_quotes(tagged: DataFrame, state_horizon: str | None = None) -> DataFrame:
     """Per (ticker, date): the highest msg_id's prices, its earliest arrival, the distinct msg_ids."""
     # The highest msg_id wins; among its copies the earliest arrival, hence the negated time.
     last = F.max(
@@ -136,38 +153,44 @@ def keyed_quotes(tagged: DataFrame) -> DataFrame:
         )
     ).alias("_last")
     return (
-        tagged.filter(F.col("reason").isNull())
-        .groupBy("ticker", F.col("trade_date").alias("date"))
+        _with_trade_time(tagged, state_horizon)
+        .groupBy("ticker", "trade_ts")
         .agg(last, F.collect_set("msg_id").alias("_ids"))
         .select(
             "ticker",
-            "date",
+            F.to_date("trade_ts").alias("date"),
             *[f"_last.{c}" for c in ("open", "close", "low", "high", "volume", "msg_id", "arrived_at")],
             F.size("_ids").cast("long").alias("versions"),
         )
     )
 
 
-def _as_curated(keyed: DataFrame) -> DataFrame:
-    return to_curated(keyed.withColumnRenamed("date", "_date"))
+def _latest_quotes(log: DataFrame) -> DataFrame:
+    """Curated rows of the latest version of every (ticker, date) in a slice of the keyed log."""
+    folded = changelog.fold(log, KEYS, [f.name for f in KEYED_SCHEMA.fields])
+    return to_curated(folded.withColumnRenamed("date", "_date"))
 
 
 def refresh_reports(spark: SparkSession, tables: FeedTables, listings: DataFrame, batch_id: int) -> None:
-    """Recompute the report rows of the ticker-years and industries touched by one batch."""
-    changed = changelog.read_batch(spark, tables.quotes, batch_id, KEYED_SCHEMA)
-    touched = changed.select("ticker", F.year("date").alias("year")).distinct()
-    quotes = _as_curated(changelog.current(spark, tables.quotes, ["ticker", "date"], KEYED_SCHEMA))
+    """Recompute the report rows of the ticker-years and industries touched by one batch.
+
+    Only the touched years' folders of the keyed log are read, and only the
+    touched tickers (or the members of touched industries) are folded.
+    """
+    changed = changelog.read_batch(spark, tables.quotes, batch_id, KEYED_LOG_SCHEMA)
+    touched = changed.select("ticker", "year").distinct()
+    log = changelog.read_log(spark, tables.quotes, KEYED_LOG_SCHEMA)
 
-    stock_rows = quotes.join(touched, ["ticker", "year"], "left_semi")
+    stock_rows = _latest_quotes(log.join(touched, ["ticker", "year"], "left_semi"))
     changelog.write_batch(stock_report_for_curated(stock_rows, listings), tables.stock_report, batch_id)
 
     members = classified_listings(listings).select("ticker", "industry", "sector")
     groups = touched.join(members, "ticker").select("industry", "sector", "year").distinct()
     group_tickers = members.join(groups, ["industry", "sector"], "left_semi").select("ticker", "industry", "sector")
-    rows = quotes.join(group_tickers.select("ticker"), "ticker", "left_semi").join(
+    group_log = log.join(group_tickers.select("ticker"), "ticker", "left_semi").join(
         groups.select("year").distinct(), "year", "left_semi"
     )
-    summary = yearly_summary(rows).join(group_tickers, "ticker")
+    summary = yearly_summary(_latest_quotes(group_log)).join(group_tickers, "ticker")
     report = industry.industry_metrics(industry.members(summary)).join(groups, industry.ISY, "left_semi")
     changelog.write_batch(report.select(*industry.REPORT_COLUMNS), tables.industry_report, batch_id)
 
@@ -179,16 +202,18 @@ def start_quotes(
     with_reports: bool = True,
     available_now=True,
     interval="1 minute",
+    state_horizon=None,
 ):
     """The keyed quote table, and optionally the reports, kept current batch by batch."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, tables.quotes, batch_id)
+        rows = batch.withColumn("year", F.year("date"))
+        changelog.write_batch(rows, tables.quotes, batch_id, partition_by=["year"])
         if with_reports:
             refresh_reports(batch.sparkSession, tables, listings, batch_id)
 
     writer = (
-        keyed_quotes(tagged)
+        keyed_quotes(tagged, state_horizon)
         .writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", tables.checkpoint("quotes"))
@@ -205,16 +230,21 @@ def run_feed(
     pattern: str = "quote_feed*.parquet",
     max_files: int | None = None,
     with_reports: bool = True,
+    state_horizon: str | None = None,
 ) -> None:
-    """Process every feed file available now and stop; rerunning resumes from the checkpoints."""
+    """Process every feed file available now and stop; rerunning resumes from the checkpoints.
+
+    ``state_horizon`` (for example ``"120 days"``) bounds the streaming state by
+    trading date; leave it unset to apply messages however late they come.
+    """
     tagged = tag_messages(read_feed_stream(spark, feed_folder, pattern, max_files), listings)
     started = []
     if "quarantine" in outputs:
         started.append(start_quarantine(tagged, tables))
     if "messages" in outputs:
-        started.append(start_messages(tagged, tables))
+        started.append(start_messages(tagged, tables, state_horizon=state_horizon))
     if "quotes" in outputs:
-        started.append(start_quotes(tagged, tables, listings, with_reports))
+        started.append(start_quotes(tagged, tables, listings, with_reports, state_horizon=state_horizon))
     for query in started:
         query.awaitTermination()
 
@@ -224,7 +254,10 @@ def accepted_messages(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def quote_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return changelog.current(spark, tables.quotes, ["ticker", "date"], KEYED_SCHEMA)
+    log = changelog.read_log(spark, tables.quotes, KEYED_LOG_SCHEMA)
+    if log is None:
+        return spark.createDataFrame([], KEYED_SCHEMA)
+    return changelog.fold(log, KEYS, [f.name for f in KEYED_SCHEMA.fields])
 
 
 def stock_report(spark: SparkSession, tables: FeedTables) -> DataFrame:
