@@ -24,6 +24,8 @@ def test_reports_scan_quotes_once_and_aggregate_partially(spark, folder, query):
     assert len(re.findall(r"quotes\.parquet", plan)) == 1
     assert "partial_min" in plan or "partial_" in plan
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+    # The listings are small here, so the planner broadcasts them to the summary.
+    assert "BroadcastHashJoin" in plan
 
 
 def test_reports_never_join_quote_rows(spark, folder):
