@@ -54,8 +54,10 @@ def ticker_lookup(rows: DataFrame, listings: DataFrame, max_rows: int = BROADCAS
 
 
 def is_listed(lookup_holds_listed: bool):
-    """Condition on the joined ``_hit`` column meaning 'the ticker is listed'."""
-    return F.col("_hit").isNotNull() if lookup_holds_listed else F.col("_hit").isNull()
+    """Condition on the joined ``_hit`` column meaning 'the ticker is listed'; a NULL ticker never is."""
+    if lookup_holds_listed:
+        return F.col("_hit").isNotNull()
+    return F.col("_hit").isNull() & F.col("ticker").isNotNull()
 
 
 def quote_date(date_text, reject_leap_day: bool = False):
@@ -108,7 +110,9 @@ def dated_quotes(quotes: DataFrame, reject_leap_day: bool = False) -> DataFrame:
 def keep_listed(rows: DataFrame, listings: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows whose ticker is listed, through a broadcast lookup of bounded size."""
     lookup, holds_listed = ticker_lookup(rows, listings, max_rows)
-    return rows.join(lookup.select("ticker"), "ticker", "left_semi" if holds_listed else "left_anti")
+    if holds_listed:
+        return rows.join(lookup.select("ticker"), "ticker", "left_semi")
+    return rows.filter(F.col("ticker").isNotNull()).join(lookup.select("ticker"), "ticker", "left_anti")
 
 
 def curate_quotes(quotes: DataFrame, listings: DataFrame, reject_leap_day: bool = False) -> DataFrame:

@@ -40,3 +40,27 @@ def test_validation_is_the_same_through_every_lookup(inputs, bound):
     kept = validation.keep_listed(validation.dated_quotes(quotes), listings, max_rows)
     want = validation.curate_quotes(quotes, listings)
     assert_same_rows(kept, want.columns, want.collect())
+
+
+def test_null_ticker_is_never_listed(spark):
+    from stockyard import schemas
+
+    # Made-up rows: one listed ticker, one unlisted, one without a ticker.
+    quotes = spark.createDataFrame(
+        [
+            ("AA", 1.0, 1.0, 1.0, 1.0, 1.0, 1, "2016-01-04"),
+            ("ZZ", 1.0, 1.0, 1.0, 1.0, 1.0, 1, "2016-01-04"),
+            (None, 1.0, 1.0, 1.0, 1.0, 1.0, 1, "2016-01-04"),
+        ],
+        schemas.RAW_QUOTES,
+    )
+    listings = spark.createDataFrame(
+        [("AA", "X", "A", "S", "I"), ("BB", "X", "B", "S", "I"), ("CC", "X", "C", "S", "I")], schemas.LISTINGS
+    )
+    # 10: listed lookup; 2: unlisted lookup (ZZ and the NULL ticker); 1: shuffle join.
+    assert validation.ticker_lookup(quotes, listings, 2)[1] is False
+    for max_rows in (10, 2, 1):
+        reasons = {r["ticker"]: r["reason"] for r in validation.validate_quotes(quotes, listings, max_rows=max_rows).collect()}
+        assert reasons == {"AA": None, "ZZ": "unknown_ticker", None: "unknown_ticker"}, max_rows
+        kept = validation.keep_listed(validation.dated_quotes(quotes), listings, max_rows)
+        assert [r["ticker"] for r in kept.collect()] == ["AA"], max_rows
