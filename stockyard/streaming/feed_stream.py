@@ -24,7 +24,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stockyard import schemas
@@ -231,22 +230,30 @@ def run_feed(
     max_files: int | None = None,
     with_reports: bool = True,
     state_horizon: str | None = None,
-) -> None:
-    """Process every feed file available now and stop; rerunning resumes from the checkpoints.
+    available_now: bool = True,
+    interval: str = "1 minute",
+):
+    """Start the feed's streaming queries; rerunning resumes from the checkpoints.
 
+    With ``available_now`` (the default) every file present is processed and the
+    call returns when all queries have stopped. Otherwise the queries run every
+    ``interval`` and are returned for the caller to await or stop.
     ``state_horizon`` (for example ``"120 days"``) bounds the streaming state by
     trading date; leave it unset to apply messages however late they come.
     """
     tagged = tag_messages(read_feed_stream(spark, feed_folder, pattern, max_files), listings)
+    options = {"available_now": available_now, "interval": interval}
     started = []
     if "quarantine" in outputs:
-        started.append(start_quarantine(tagged, tables))
+        started.append(start_quarantine(tagged, tables, **options))
     if "messages" in outputs:
-        started.append(start_messages(tagged, tables, state_horizon=state_horizon))
+        started.append(start_messages(tagged, tables, state_horizon=state_horizon, **options))
     if "quotes" in outputs:
-        started.append(start_quotes(tagged, tables, listings, with_reports, state_horizon=state_horizon))
-    for query in started:
-        query.awaitTermination()
+        started.append(start_quotes(tagged, tables, listings, with_reports, state_horizon=state_horizon, **options))
+    if available_now:
+        for query in started:
+            query.awaitTermination()
+    return started
 
 
 def accepted_messages(spark: SparkSession, tables: FeedTables) -> DataFrame:
