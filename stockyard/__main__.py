@@ -23,6 +23,7 @@ from stockyard.streaming import feed_stream
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="stockyard", description=__doc__.splitlines()[0])
     parser.add_argument(
         "job",

@@ -80,10 +80,12 @@ def _all_leaders(member_rows: DataFrame, measure: str, ticker_as: str, value_as:
 
 
 def all_top_gainers(member_rows: DataFrame) -> DataFrame:
+    """Every member tying at its group's highest non-null growth."""
     return _all_leaders(member_rows, "growth", "best_grown_stock", "stock_growth")
 
 
 def all_top_volume(member_rows: DataFrame) -> DataFrame:
+    """Every member tying at its group's largest non-null volume total."""
     return _all_leaders(member_rows, "total_volume", "best_volume_stock", "volume")
 
 

@@ -82,5 +82,6 @@ def listed_summary(quotes: DataFrame, listings: DataFrame, reject_leap_day: bool
 
 
 def with_pct_change(summary: DataFrame) -> DataFrame:
+    """The summary with ``perc_dif``, the change from the first to the last close."""
     return summary.withColumn("perc_dif", pct_change(F.col("first_close"), F.col("last_close")))
 

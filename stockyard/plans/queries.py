@@ -87,26 +87,32 @@ def yearly_ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_price_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest low and highest high per listed ticker and year."""
     return _counted_summary(spark, folder).select("ticker", "year", "min_price", "max_price")
 
 
 def yearly_avg_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean volume per quote row per listed ticker and year."""
     return _counted_summary(spark, folder).select("ticker", "year", "avg_volume")
 
 
 def yearly_total_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact total volume per listed ticker and year."""
     return _counted_summary(spark, folder).select("ticker", "year", "total_volume")
 
 
 def yearly_date_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last quoted date per listed ticker and year."""
     return _counted_summary(spark, folder).select("ticker", "year", "first_date", "last_date")
 
 
 def yearly_first_last_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest close on the first and on the last date having a close, per ticker and year."""
     return _counted_summary(spark, folder).select("ticker", "year", "first_close", "last_close")
 
 
 def yearly_pct_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage change from the year's first to its last close."""
     return yearly.with_pct_change(_counted_summary(spark, folder)).select("ticker", "year", "perc_dif")
 
 
@@ -156,20 +162,24 @@ def industry_yearly_report_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-weighted growth per industry, sector and year."""
     return industry.industry_metrics(_members(spark, folder)).select(*industry.ISY, "industry_growth")
 
 
 def industry_top_gainer(spark: SparkSession, folder: str) -> DataFrame:
+    """The member with the highest growth per group, ties to the lowest ticker."""
     return industry.industry_metrics(_members(spark, folder)).select(
         *industry.ISY, "best_grown_stock", "stock_growth"
     )
 
 
 def industry_top_gainer_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member tying at the highest growth of its group."""
     return industry.all_top_gainers(_members(spark, folder))
 
 
 def industry_top_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The member with the largest volume total per group, and that total."""
     return industry.industry_metrics(_members(spark, folder)).select(*industry.ISY, "best_volume_stock", "volume")
 
 
@@ -182,24 +192,30 @@ def industry_report_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_ticker_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quoted tickers that match no listing, with their row counts."""
     return quality.unknown_ticker_quotes(*_inputs(spark, folder))
 
 
 def rejected_quote_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected quote rows and tickers per reason."""
     return quality.rejected_quote_summary(*_inputs(spark, folder))
 
 
 def listings_without_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed tickers without any quote carrying a valid date."""
     return quality.listings_without_quotes(*_inputs(spark, folder))
 
 
 def duplicate_quote_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker-dates quoted more than once, with the spread of their closes."""
     return quality.duplicate_quote_dates(*_inputs(spark, folder))
 
 
 def approx_distinct_tickers_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct quoted tickers per year."""
     return approx.approx_distinct_tickers_per_year(*_inputs(spark, folder))
 
 
 def approx_median_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median close per ticker and year."""
     return approx.approx_median_close(*_inputs(spark, folder))

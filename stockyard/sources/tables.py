@@ -6,6 +6,7 @@ from stockyard import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` stored as Parquet in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -88,6 +88,7 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def start_quarantine(tagged: DataFrame, tables: FeedTables, available_now=True, interval="1 minute"):
+    """Invalid messages appended with their reason to a Parquet file sink."""
     rejected = tagged.filter(F.col("reason").isNotNull()).drop("trade_date")
     writer = (
         rejected.writeStream.format("parquet")
@@ -257,10 +258,12 @@ def run_feed(
 
 
 def accepted_messages(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The accepted messages table: one row per msg_id."""
     return changelog.current(spark, tables.messages, ["msg_id"], MESSAGE_SCHEMA)
 
 
 def quote_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The keyed quote table: the final version of every (ticker, date)."""
     log = changelog.read_log(spark, tables.quotes, KEYED_LOG_SCHEMA)
     if log is None:
         return spark.createDataFrame([], KEYED_SCHEMA)
@@ -268,8 +271,10 @@ def quote_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def stock_report(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The stock report kept from the feed."""
     return changelog.current(spark, tables.stock_report, ["ticker", "year"], schemas.STOCK_REPORT)
 
 
 def industry_report(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The industry report kept from the feed."""
     return changelog.current(spark, tables.industry_report, ["industry", "sector", "year"], schemas.INDUSTRY_REPORT)
