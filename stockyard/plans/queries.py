@@ -9,7 +9,7 @@ returns a lazy DataFrame. Jobs that store their result live in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import approx, industry, listings as lst, quality, reports, validation, yearly
+from stockyard.operators import approx, classify, industry, listings as lst, quality, reports, validation, yearly
 from stockyard.sources.tables import read_listings, read_quotes
 
 
@@ -219,3 +219,16 @@ def approx_distinct_tickers_per_year(spark: SparkSession, folder: str) -> DataFr
 def approx_median_close(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median close per ticker and year."""
     return approx.approx_median_close(*_inputs(spark, folder))
+
+
+# Missing classifications --------------------------------------------------------------
+
+
+def missing_classification_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector and industry predicted from the name for every listed ticker lacking one."""
+    return classify.classify_missing(read_listings(spark, folder))
+
+
+def classification_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold cross-validated accuracy of the name classifier, against the majority pair."""
+    return classify.cross_validated_accuracy(read_listings(spark, folder))
