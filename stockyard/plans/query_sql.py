@@ -323,3 +323,49 @@ FROM summary s JOIN picked p ON s.ticker = p.ticker"""
 STREAMING_INDUSTRY_YEARLY_REPORT = (
     "WITH " + _FEED + _FEED_COUNTED + ",".join([_PICKED, _SUMMARY]) + _MEMBERS + "\nSELECT * FROM report"
 )
+
+# The name classifier: word votes learned from the classified listings, the best vote sum per
+# unclassified listing, the most common pair for names without a known word.
+MISSING_CLASSIFICATION_MODEL = "WITH " + _PICKED + r""",
+training AS (SELECT * FROM picked WHERE sector IS NOT NULL AND industry IS NOT NULL),
+target AS (SELECT * FROM picked WHERE sector IS NULL OR industry IS NULL),
+train_words AS (
+    SELECT DISTINCT ticker, sector, industry, word FROM (
+        SELECT ticker, sector, industry, unnest(regexp_split_to_array(lower(name), '[^\p{L}\p{N}]+')) AS word
+        FROM training)
+    WHERE word <> ''
+),
+votes AS (
+    SELECT word, sector, industry,
+           CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY word) AS vote
+    FROM train_words GROUP BY word, sector, industry
+),
+target_words AS (
+    SELECT DISTINCT ticker, word FROM (
+        SELECT ticker, unnest(regexp_split_to_array(lower(name), '[^\p{L}\p{N}]+')) AS word FROM target)
+    WHERE word <> ''
+),
+scores AS (
+    SELECT w.ticker, v.sector, v.industry, round(sum(v.vote), 9) AS score
+    FROM target_words w JOIN votes v ON w.word = v.word
+    GROUP BY w.ticker, v.sector, v.industry
+),
+best AS (
+    SELECT ticker, sector, industry, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY score DESC, sector, industry) AS rn FROM scores)
+    WHERE rn = 1
+),
+known AS (
+    SELECT ticker, count(*) AS known_words FROM target_words
+    WHERE word IN (SELECT word FROM votes) GROUP BY ticker
+),
+majority AS (
+    SELECT sector, industry FROM training GROUP BY sector, industry
+    ORDER BY count(*) DESC, sector, industry LIMIT 1
+)
+SELECT t.ticker, t.name,
+       CASE WHEN b.ticker IS NULL THEN (SELECT sector FROM majority) ELSE b.sector END AS sector,
+       CASE WHEN b.ticker IS NULL THEN (SELECT industry FROM majority) ELSE b.industry END AS industry,
+       b.score,
+       CAST(coalesce(k.known_words, 0) AS INTEGER) AS known_words
+FROM target t LEFT JOIN best b ON t.ticker = b.ticker LEFT JOIN known k ON t.ticker = k.ticker"""

@@ -45,6 +45,7 @@ CASES = {
     "stock_yearly_report_with_feed": (FQ.stock_yearly_report_with_feed, R.STOCK_YEARLY_REPORT_WITH_FEED),
     "feed_corrections": (FQ.feed_corrections, R.FEED_CORRECTIONS),
     "feed_arrival_lag": (FQ.feed_arrival_lag, R.FEED_ARRIVAL_LAG),
+    "missing_classification_model": (Q.missing_classification_model, R.MISSING_CLASSIFICATION_MODEL),
 }
 
 ORDERED = {
