@@ -4,7 +4,7 @@
     spark-submit stockyard/__main__.py <job> --tables <folder> --out <folder>
 
 Jobs: validate, curate, stock-report, industry-report, text-files, ladder, feed,
-raw-files. Tables are read as ``<folder>/<name>.parquet``; raw-files reads
+raw-files, classify. Tables are read as ``<folder>/<name>.parquet``; raw-files reads
 ``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Each run publishes a new
 version under ``--out`` and prints its path; the feed job keeps its state and
 checkpoints under ``--out`` and resumes from them.
@@ -27,7 +27,17 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="stockyard", description=__doc__.splitlines()[0])
     parser.add_argument(
         "job",
-        choices=["validate", "curate", "stock-report", "industry-report", "text-files", "ladder", "feed", "raw-files"],
+        choices=[
+            "validate",
+            "curate",
+            "stock-report",
+            "industry-report",
+            "text-files",
+            "ladder",
+            "feed",
+            "raw-files",
+            "classify",
+        ],
     )
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="output folder or table path")
@@ -48,6 +58,8 @@ def main(argv=None) -> None:
         print(jobs.industry_report_job(spark, args.tables, args.out))
     elif args.job == "text-files":
         print(jobs.text_files_job(spark, args.tables, args.out))
+    elif args.job == "classify":
+        print(jobs.classify_job(spark, args.tables, args.out))
     elif args.job == "ladder":
         curated = curate_quotes(read_quotes(spark, args.tables), read_listings(spark, args.tables))
         print(versions.publish(spark, args.out, lambda path: sampling.replica_ladder(curated, path)))

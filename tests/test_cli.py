@@ -49,3 +49,16 @@ def test_output_inside_the_input_is_refused(spark):
         assert "inside input" in str(err)
     else:
         raise AssertionError("writing into the input folder was not refused")
+
+
+def test_classify_command_publishes_predictions_and_accuracy(spark):
+    from stockyard.sources import versions
+
+    folder = os.path.join(data_root(), "sf0.001")
+    location = fresh_dir(spark, "cli-classify")
+    _run(["classify", "--tables", folder, "--out", location])
+    path = versions.latest(spark, location)
+    expected = Q.missing_classification_model(spark, folder)
+    assert_same_rows(spark.read.parquet(f"{path}/predictions"), expected.columns, expected.collect())
+    score = Q.classification_accuracy(spark, folder)
+    assert_same_rows(spark.read.parquet(f"{path}/accuracy"), score.columns, score.collect())
