@@ -92,6 +92,9 @@ def all_top_volume(member_rows: DataFrame) -> DataFrame:
 def industry_report_ties(member_rows: DataFrame) -> DataFrame:
     """The report with every tied gainer paired with every tied volume leader of the group.
 
+    Members are one row per ticker and year, so a group yields (distinct tickers
+    tying at the top growth) x (distinct tickers tying at the top volume) rows;
+    repeated quote rows never multiply them, and a group without ties yields one.
     The member rows feed three branches with the same summary beneath them;
     adaptive execution reuses that summary's shuffle, so the quotes are
     aggregated once.
