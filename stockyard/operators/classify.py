@@ -69,23 +69,23 @@ def predict(
     ``fallback`` with a NULL score.
     """
     table = F.broadcast(votes) if has_at_most(votes, max_rows) else votes
-    words = name_words(listings)
     scored = (
-        words.join(table, "word")
+        name_words(listings)
+        .join(table, "word")
         .groupBy("ticker", *PAIR)
-        .agg(F.round(F.sum("vote"), SCORE_DIGITS).alias("_score"))
+        .agg(F.sum("vote").alias("_sum"))
+        .withColumn("_score", F.round("_sum", SCORE_DIGITS))
     )
+    # A known word's votes over all pairs add up to 1, so the pair sums of a
+    # listing add up to its number of known words.
     best = scored.groupBy("ticker").agg(
-        F.min(F.struct((-F.col("_score")).alias("k"), *PAIR, F.col("_score").alias("s"))).alias("_best")
-    )
-    known = words.join(table.select("word").distinct(), "word", "left_semi").groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("known_words")
+        F.min(F.struct((-F.col("_score")).alias("k"), *PAIR, F.col("_score").alias("s"))).alias("_best"),
+        F.round(F.sum("_sum")).cast("int").alias("known_words"),
     )
     sector, industry = fallback if fallback is not None else (None, None)
     return (
         listings.select("ticker", "name")
         .join(best, "ticker", "left")
-        .join(known, "ticker", "left")
         .select(
             "ticker",
             "name",
