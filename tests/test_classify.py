@@ -1,5 +1,6 @@
 """The name classifier against a plain-Python version, and its held-out accuracy."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -7,6 +8,8 @@ import regex
 
 from stockyard import schemas
 from stockyard.operators import classify
+from stockyard.plans import queries as Q
+from tests.conftest import data_root
 
 MISSING = (None, "", "N/A")
 
@@ -140,3 +143,17 @@ def test_held_out_accuracy_where_names_carry_industry_words(spark):
     truth = {r[0]: keywords[r[2].split()[1].lower()] for r in rows if r[3] is None}
     assert predicted.keys() == truth.keys()
     assert sum(predicted[t] == truth[t] for t in truth) >= 0.95 * len(truth)
+
+
+def test_every_classified_listing_is_evaluated_once(spark):
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_root(), name)
+        if not os.path.isdir(folder):
+            continue
+        score = Q.classification_accuracy(spark, folder).collect()[0]
+        assert score["evaluated"] == Q.classified_listings(spark, folder).count()
+        assert 0 <= score["correct"] <= score["evaluated"]
+        predicted = Q.missing_classification_model(spark, folder)
+        unclassified = Q.distinct_listings(spark, folder).filter("sector IS NULL OR industry IS NULL")
+        assert predicted.count() == unclassified.count()
+        assert predicted.filter("sector IS NULL OR industry IS NULL").count() == 0
