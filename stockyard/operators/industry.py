@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import pct_change
+from stockyard.session import materialize
 
 ISY = ["industry", "sector", "year"]
 
@@ -95,10 +96,11 @@ def industry_report_ties(member_rows: DataFrame) -> DataFrame:
     Members are one row per ticker and year, so a group yields (distinct tickers
     tying at the top growth) x (distinct tickers tying at the top volume) rows;
     repeated quote rows never multiply them, and a group without ties yields one.
-    The member rows feed three branches with the same summary beneath them;
-    adaptive execution reuses that summary's shuffle, so the quotes are
-    aggregated once.
+    The member rows feed three branches that need different columns of them,
+    so they are written once to the shared folder (one row per ticker and year)
+    and the quotes beneath them are scanned and aggregated once.
     """
+    member_rows = materialize(member_rows, "industry-members")
     growth = industry_metrics(member_rows).select(*ISY, "industry_growth")
     return (
         growth.join(all_top_gainers(member_rows), ISY, "inner")
