@@ -17,21 +17,24 @@ def unknown_ticker_quotes(quotes: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def rejected_quote_summary(quotes: DataFrame, listings: DataFrame) -> DataFrame:
-    """Rejected quotes per reason: rows and distinct tickers."""
+    """Rejected quotes per reason: rows and distinct tickers.
+
+    One aggregate per ticker over the quotes, then one reason per ticker: all
+    its rows when it is unlisted, else its rows with an invalid date. A single
+    branch, so the quotes are scanned once.
+    """
     per_ticker = quotes.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(quote_date(F.col("date")).isNull()).alias("_bad_dates"),
     )
     listed = listed_tickers(listings).withColumn("_listed", F.lit(True))
-    tagged = per_ticker.join(listed, "ticker", "left")
-    unknown = tagged.filter(F.col("_listed").isNull()).select(
-        F.lit(UNKNOWN_TICKER).alias("reason"), "ticker", F.col("_rows").alias("_n")
-    )
-    bad_dates = tagged.filter(F.col("_listed") & (F.col("_bad_dates") > 0)).select(
-        F.lit(INVALID_DATE).alias("reason"), "ticker", F.col("_bad_dates").alias("_n")
-    )
+    unlisted = F.col("_listed").isNull()
+    reason = F.when(unlisted, F.lit(UNKNOWN_TICKER)).when(F.col("_bad_dates") > 0, F.lit(INVALID_DATE))
+    rows = F.when(unlisted, F.col("_rows")).otherwise(F.col("_bad_dates"))
     return (
-        unknown.unionByName(bad_dates)
+        per_ticker.join(listed, "ticker", "left")
+        .select(reason.alias("reason"), rows.alias("_n"))
+        .filter(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_tickers"))
     )
