@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators.listings import classified_listings, distinct_listings
 from stockyard.operators.validation import BROADCAST_MAX_ROWS, has_at_most
+from stockyard.session import materialize
 
 PAIR = ["sector", "industry"]
 FOLDS = 5
@@ -115,9 +116,13 @@ def cross_validated_accuracy(listings: DataFrame, max_rows: int = BROADCAST_MAX_
     The classified listings are split into five folds by ticker hash; every
     fold is predicted by the model of the other four. One row: listings
     evaluated, correct predictions, accuracy, and the accuracy of always
-    answering the most common pair of the other folds.
+    answering the most common pair of the other folds. The classified listings
+    with their folds are written once to the shared folder, so the ten fold
+    plans read one small table instead of each de-duplicating the listings.
     """
-    classified = classified_listings(listings).withColumn("_fold", fold_of(F.col("ticker")))
+    classified = materialize(
+        classified_listings(listings).withColumn("_fold", fold_of(F.col("ticker"))), "classified-folds"
+    )
     judged = []
     for fold in range(FOLDS):
         training = classified.filter(F.col("_fold") != fold)
