@@ -10,14 +10,26 @@ from stockyard.llm.packing import pack, token_pieces
 from stockyard.llm.personal_data import find_personal_data
 from stockyard.llm.piece_codec import decode_pieces, encode_pieces
 from stockyard.llm.quality_model import quality_score, train_quality_model
+from stockyard.llm.repeated_passages import remove_repeats
 from stockyard.llm.secret_spans import find_secrets
+from stockyard.llm.similar_documents import find_similar
 from stockyard.llm.token_quality import judge_fertility
+from stockyard.llm.url_filter import Rule, filter_urls
 from stockyard.sources.tables import read_table
 
 #: Ends every document in the packed sequences.
 END_OF_DOCUMENT = 2
 #: Documents with at least this score count as good.
 GOOD_QUALITY = 0.7
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+#: Words in the names of hosts that the block list holds.
+UNWANTED_HOSTS = r"(?:^|[.-])(?:adult|ads|bets|casino|pills|spam)(?:[.-]|$)"
 
 
 def _listed(spans: Column) -> Column:
@@ -96,3 +108,18 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "token_ids",
         decode_pieces(F.col("token_ids"), model).eqNullSafe(F.col("text")).alias("round_trip"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of documents linked to it by nine tenths of their three-word shingles."""
+    return find_similar(read_table(spark, folder, "documents"), percent=90, size=3)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may enter the corpus: by path rules, else by the list of unwanted hosts."""
+    return filter_urls(read_table(spark, folder, "pages"), URL_RULES, F.col("host").rlike(UNWANTED_HOSTS))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or its own text, already has."""
+    return remove_repeats(read_table(spark, folder, "documents"))
