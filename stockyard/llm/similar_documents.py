@@ -21,8 +21,10 @@ from stockyard.session import materialize
 
 #: Parts in a block, and how many of a block's parts may differ.
 BLOCK_PARTS, MAY_DIFFER = 2, 1
-#: Compare all pairs that are left once they are at most this many times the rows that hold them.
-PAIRS_PER_ROW = 4
+#: One block in so many is added, so that the least telling signatures can be left out.
+SPARE = 4
+#: How often the nodes of a signature are compared with one of them before all that are still apart are compared.
+HUB_ROUNDS = 2
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -84,7 +86,7 @@ class Similarity:
             if not differences:
                 continue  # only equal sets are linked
             blocks = differences // (MAY_DIFFER + 1) + 1
-            spare = 1 + blocks // 12
+            spare = 1 + blocks // SPARE
             blocks += spare
             # The parts are equal ranges of hashes; a part stands for its hashes by their sum.
             ends = np.append(np.searchsorted(hashes, _part_begins(blocks * BLOCK_PARTS)), len(hashes))
@@ -93,10 +95,11 @@ class Similarity:
             same = [list(subset) for subset in combinations(range(BLOCK_PARTS), BLOCK_PARTS - MAY_DIFFER)]
             names = np.arange(blocks * len(same), dtype=np.uint64) + np.uint64(number << 32)
             signatures = _mixed(_mixed(names) + np.concatenate([sums[:, subset].sum(1) for subset in same]))
-            # Many unlike sets share signatures of nothing. In linked sets more than `spare` blocks
-            # agree, so a set needs those signatures only where more blocks than that have one.
-            filled = np.array([sizes[:, subset].sum(1) > 0 for subset in same])
-            found.append(signatures if (~filled).any(0).sum() > spare else signatures[filled.ravel()])
+            # Signatures of few shingles are shared by many unlike sets. In linked sets more than `spare`
+            # blocks agree, so a set can leave out its smallest subsets as long as they lie in `spare` blocks.
+            filled = np.array([sizes[:, subset].sum(1) for subset in same])
+            least = np.sort(filled.min(0))[spare]
+            found.append(signatures[filled.ravel() >= least])
         return np.concatenate(found).view(np.int64)
 
     def linked(self, a: bytes, b: bytes) -> bool:
@@ -123,13 +126,13 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _candidates(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(signature, node, component) of every signature that several sets share."""
+    """(signature, node, n, component) of every signature that several sets share."""
     rows = sets.select(F.explode("signatures").alias("signature"), "set_key")
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # By range of signature and set, so that a signature of very many sets is spread over tasks.
     in_order = rows.repartitionByRange(tasks, "signature", "set_key").sortWithinPartitions("signature", "set_key")
     shared = materialize(in_order.mapInArrow(_shared_signatures, "signature bigint, set_key bigint"), "signatures")
-    named = shared.distinct().join(nodes.select("set_key", "node"), "set_key").select("signature", "node")
+    named = shared.distinct().join(nodes.select("set_key", "node", "n"), "set_key").select("signature", "node", "n")
     return _open_groups(named.withColumn("component", F.col("node")))
 
 
@@ -141,47 +144,39 @@ def _open_groups(rows: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, hashes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (a, b) whose sets are linked."""
-    one = hashes.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("hashes").alias("of_a"))
-    other = hashes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("hashes").alias("of_b"))
-    sizes = pairs.join(one.drop("of_a"), "a").join(other.drop("of_b"), "b")
-    likely = sizes.where(100 * F.least("n_a", "n_b") >= similarity.percent * F.greatest("n_a", "n_b")).select("a", "b")
+    one = hashes.select(F.col("node").alias("a"), F.col("hashes").alias("of_a"))
+    other = hashes.select(F.col("node").alias("b"), F.col("hashes").alias("of_b"))
     linked = F.udf(similarity.linked, "boolean", useArrow=False)
-    return likely.join(one, "a").join(other, "b").where(linked("of_a", "of_b")).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(linked("of_a", "of_b")).select("a", "b")
 
 
 def _links(groups: DataFrame, hashes: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) that connect every two nodes that any links connect.
 
-    Comparing all pairs of a large group would be quadratic. In each round one node of
-    every signature, the one that shares most signatures, is compared with those that
-    are not connected to it yet, and then leaves that group. Links within a component add
-    nothing and are not looked for. Once few pairs are left, all are compared.
+    In each hub round one node of every signature, the one that shares most signatures, is
+    compared with the others. That joins most groups of near copies, whose members then
+    need no comparison with one another: a link within a component adds nothing. At last
+    every two nodes that share a signature and are still apart are compared.
     """
-    links = groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    links = None
     shares = materialize(groups.groupBy("node").agg(F.count("*").alias("shares")), "shares")
-    while True:
-        sizes = groups.groupBy("signature").agg(F.count("*").alias("n"))
-        rows, pairs = sizes.agg(F.sum("n"), F.sum(F.expr("n * (n - 1) / 2"))).first()
-        if not rows:
-            return links
-        few = pairs <= PAIRS_PER_ROW * rows
-        if few:
-            hubs = groups.select("signature", F.col("node").alias("hub"), F.col("component").alias("of_hub"))
-            apart = F.col("hub") < F.col("node")
+    for turn in range(HUB_ROUNDS + 1):
+        if turn < HUB_ROUNDS:
+            top = F.max(F.struct("shares", "node", "component", "n")).alias("top")
+            hubs = groups.join(shares, "node").groupBy("signature").agg(top).select("signature", "top.*")
         else:
-            ranked = groups.join(shares, "node").groupBy("signature")
-            hubs = ranked.agg(F.max(F.struct("shares", -F.col("node"), "component")).alias("top"))
-            hubs = materialize(hubs.select("signature", (-F.col("top")[1]).alias("hub"), F.col("top.component").alias("of_hub")), "hubs")
-            apart = F.lit(True)
-        pairs = groups.join(hubs, "signature").where(apart & (F.col("component") != F.col("of_hub")))
-        pairs = materialize(pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "pairs")
-        links = materialize(links.union(_compared(pairs, hashes, similarity)), "links")
-        if few:
-            return links
-        left = groups.join(hubs.select("signature", F.col("hub").alias("node")), ["signature", "node"], "left_anti")
-        found = components(links)
-        left = left.drop("component").join(found, "node", "left")
-        groups = _open_groups(left.withColumn("component", F.coalesce("component", "node")))
+            hubs = groups
+        hubs = hubs.select("signature", F.col("node").alias("hub"), F.col("component").alias("of_hub"), F.col("n").alias("n_hub"))
+        near = 100 * F.least("n", "n_hub") >= similarity.percent * F.greatest("n", "n_hub")
+        apart = groups.join(hubs, "signature").where((F.col("component") != F.col("of_hub")) & near)
+        pairs = apart.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+        found = _compared(materialize(pairs, "pairs"), hashes, similarity)
+        links = materialize(found if links is None else links.union(found), "links")
+        if turn < HUB_ROUNDS:
+            left = groups.drop("component").join(components(links), "node", "left")
+            groups = _open_groups(left.withColumn("component", F.coalesce("component", "node")))
+            shares = shares.join(hubs.select(F.col("hub").alias("node")).distinct(), "node", "left_anti")
+    return links
 
 
 def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
@@ -205,14 +200,14 @@ def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
 
     found = F.udf(described, "struct<n:bigint,digest:binary,set_key:bigint,signatures:array<bigint>>", useArrow=False)
     sets = materialize(docs.select("doc_id", found("text").alias("set")).select("doc_id", "set.*"), "shingle-sets")
-    nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "set_key")
+    nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "set_key", "n")
     nodes = materialize(nodes.agg(F.min("doc_id").alias("node")), "shingle-nodes")
     groups = _candidates(sets, nodes)
 
     hashed = F.udf(lambda text: shingles(text, size).tobytes(), "binary", useArrow=False)("text")
     needed = groups.select(F.col("node").alias("doc_id")).distinct()
     hashes = docs.select("doc_id", "text").join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("hashes"))
-    hashes = materialize(hashes.withColumn("n", (F.length("hashes") / 8).cast("long")), "shingle-hashes")
+    hashes = materialize(hashes, "shingle-hashes")
 
     linked = components(_links(groups, hashes, similarity))
     ends = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
