@@ -43,10 +43,10 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="output folder or table path")
     parser.add_argument("--leap-rule", action="store_true", help="also reject every 29 February")
     parser.add_argument("--max-files", type=int, default=None, help="feed files per micro-batch")
-    parser.add_argument("--state-horizon", default=None, help="feed state kept per trading date, e.g. '120 days'")
     parser.add_argument("--every", default=None, help="keep the feed running, one micro-batch per interval")
     args = parser.parse_args(argv)
 
+    jobs.guard([args.out], [args.tables])
     spark = SparkSession.builder.appName(f"stockyard-{args.job}").getOrCreate()
     if args.job == "validate":
         print(jobs.validate_job(spark, args.tables, args.out, args.leap_rule))
@@ -74,7 +74,6 @@ def main(argv=None) -> None:
             read_listings(spark, args.tables),
             tables,
             max_files=args.max_files,
-            state_horizon=args.state_horizon,
             available_now=args.every is None,
             interval=args.every or "1 minute",
         )

@@ -90,6 +90,23 @@ def all_top_volume(member_rows: DataFrame) -> DataFrame:
     return _all_leaders(member_rows, "total_volume", "best_volume_stock", "volume")
 
 
+def tied_leaders(member_rows: DataFrame) -> DataFrame:
+    """One row per (industry, sector, year), measure and member that leads its group by it, ties included.
+
+    ``measure`` is ``growth`` or ``volume``; a member that leads by both has two rows.
+    """
+    member_rows = materialize(member_rows, "industry-members")
+    top = member_rows.groupBy(*ISY).agg(F.max("growth").alias("_growth"), F.max("total_volume").alias("_volume"))
+    leads = F.array_compact(
+        F.array(
+            F.when(F.col("growth") == F.col("_growth"), F.lit("growth")),
+            F.when(F.col("total_volume") == F.col("_volume"), F.lit("volume")),
+        )
+    )
+    ranked = member_rows.join(top, ISY).withColumn("measure", F.explode(leads))
+    return ranked.select(*ISY, "measure", "ticker", F.col("growth").alias("stock_growth"), F.col("total_volume").alias("volume"))
+
+
 def industry_report_ties(member_rows: DataFrame) -> DataFrame:
     """The report with every tied gainer paired with every tied volume leader of the group.
 

@@ -156,6 +156,11 @@ def industry_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
     return industry.industry_metrics(_members(spark, folder)).select(*industry.REPORT_COLUMNS)
 
 
+def industry_tied_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stock that leads its industry in a year by growth or by volume, one row per stock and measure."""
+    return industry.tied_leaders(_members(spark, folder))
+
+
 def industry_yearly_report_ties(spark: SparkSession, folder: str) -> DataFrame:
     """The industry report with every tied leader."""
     return industry.industry_report_ties(_members(spark, folder))

@@ -76,11 +76,22 @@ class FeedTables:
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "quote_feed*.parquet", max_files: int | None = None) -> DataFrame:
-    """The feed as a stream of the Parquet files in ``folder`` matching ``pattern``, oldest first."""
-    reader = spark.readStream.schema(schemas.QUOTE_FEED).option("pathGlobFilter", pattern)
+    """The feed as a stream, oldest files first.
+
+    ``pattern`` names the feed in ``folder``: single Parquet files, or tables that are
+    folders of part files. It is an error when nothing matches.
+    """
+    reader = spark.readStream.schema(schemas.QUOTE_FEED)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{pattern}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(hadoop_path)
+    if not found:
+        raise FileNotFoundError(f"no feed at {path}")
+    if any(status.isDirectory() for status in found):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -99,23 +110,16 @@ def start_quarantine(tagged: DataFrame, tables: FeedTables, available_now=True,
     return _trigger(writer, available_now, interval).start()
 
 
-def _with_trade_time(tagged: DataFrame, state_horizon: str | None) -> DataFrame:
-    """Valid messages with ``trade_ts``, the trading date as a timestamp, watermarked when a horizon is given.
-
-    With a horizon such as ``"120 days"``, state of trading dates older than the
-    newest trading date seen minus the horizon is dropped, and later messages
-    for those dates are ignored. Without one, every key is kept and any late
-    message is applied.
-    """
-    valid = tagged.filter(F.col("reason").isNull()).withColumn("trade_ts", F.to_timestamp("trade_date"))
-    return valid.withWatermark("trade_ts", state_horizon) if state_horizon else valid
+def _with_trade_time(tagged: DataFrame) -> DataFrame:
+    """Valid messages with ``trade_ts``, the trading date as a timestamp."""
+    return tagged.filter(F.col("reason").isNull()).withColumn("trade_ts", F.to_timestamp("trade_date"))
 
 
-def start_messages(tagged: DataFrame, tables: FeedTables, available_now=True, interval="1 minute", state_horizon=None):
+def start_messages(tagged: DataFrame, tables: FeedTables, available_now=True, interval="1 minute"):
     """Accepted messages, one row per msg_id at its earliest arrival."""
     earliest = F.min(F.struct("arrived_at", *[c if c != "date" else "trade_date" for c in CONTENT])).alias("_m")
     accepted = (
-        _with_trade_time(tagged, state_horizon)
+        _with_trade_time(tagged)
         .groupBy("msg_id", "trade_ts")
         .agg(earliest)
         .select(
@@ -137,7 +141,7 @@ def start_messages(tagged: DataFrame, tables: FeedTables, available_now=True, in
     return _trigger(writer, available_now, interval).start()
 
 
-def keyed_quotes(tagged: DataFrame, state_horizon: str | None = None) -> DataFrame:
+def keyed_quotes(tagged: DataFrame) -> DataFrame:
     """Per (ticker, date): the highest msg_id's prices, its earliest arrival, the distinct msg_ids."""
     # The highest msg_id wins; among its copies the earliest arrival, hence the negated time.
     last = F.max(
@@ -153,7 +157,7 @@ def keyed_quotes(tagged: DataFrame, state_horizon: str | None = None) -> DataFra
         )
     ).alias("_last")
     return (
-        _with_trade_time(tagged, state_horizon)
+        _with_trade_time(tagged)
         .groupBy("ticker", "trade_ts")
         .agg(last, F.collect_set("msg_id").alias("_ids"))
         .select(
@@ -202,7 +206,6 @@ def start_quotes(
     with_reports: bool = True,
     available_now=True,
     interval="1 minute",
-    state_horizon=None,
 ):
     """The keyed quote table, and optionally the reports, kept current batch by batch."""
 
@@ -213,7 +216,7 @@ def start_quotes(
             refresh_reports(batch.sparkSession, tables, listings, batch_id)
 
     writer = (
-        keyed_quotes(tagged, state_horizon)
+        keyed_quotes(tagged)
         .writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", tables.checkpoint("quotes"))
@@ -230,7 +233,6 @@ def run_feed(
     pattern: str = "quote_feed*.parquet",
     max_files: int | None = None,
     with_reports: bool = True,
-    state_horizon: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ):
@@ -239,8 +241,6 @@ def run_feed(
     With ``available_now`` (the default) every file present is processed and the
     call returns when all queries have stopped. Otherwise the queries run every
     ``interval`` and are returned for the caller to await or stop.
-    ``state_horizon`` (for example ``"120 days"``) bounds the streaming state by
-    trading date; leave it unset to apply messages however late they come.
     """
     tagged = tag_messages(read_feed_stream(spark, feed_folder, pattern, max_files), listings)
     options = {"available_now": available_now, "interval": interval}
@@ -248,9 +248,9 @@ def run_feed(
     if "quarantine" in outputs:
         started.append(start_quarantine(tagged, tables, **options))
     if "messages" in outputs:
-        started.append(start_messages(tagged, tables, state_horizon=state_horizon, **options))
+        started.append(start_messages(tagged, tables, **options))
     if "quotes" in outputs:
-        started.append(start_quotes(tagged, tables, listings, with_reports, state_horizon=state_horizon, **options))
+        started.append(start_quotes(tagged, tables, listings, with_reports, **options))
     if available_now:
         for query in started:
             query.awaitTermination()

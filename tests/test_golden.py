@@ -102,6 +102,13 @@ def test_industry_report_first_leader(fixture):
     ]
 
 
+def test_tied_leaders_give_one_row_per_stock_and_measure(spark):
+    rows = [("I", "S", 2000, f"T{i:03}", 10.0, 7) for i in range(500)] + [("I", "S", 2000, "LOW", None, 3)]
+    members = spark.createDataFrame(rows, "industry string, sector string, year int, ticker string, growth double, total_volume bigint")
+    found = industry.tied_leaders(members).groupBy("measure").count().collect()
+    assert {r["measure"]: r["count"] for r in found} == {"growth": 500, "volume": 500}
+
+
 def test_industry_report_all_ties(fixture):
     report = industry.industry_report_ties(_industry(*fixture))
     assert report.count() == 6
