@@ -23,6 +23,8 @@ from stockyard.session import materialize
 BLOCK_PARTS, MAY_DIFFER = 2, 1
 #: One block in so many is added, so that the least telling signatures can be left out.
 SPARE = 4
+#: Classes of hashes that are counted to rule out pairs without their whole sets.
+PROFILE = 256
 #: How often the nodes of a signature are compared with one of them before all that are still apart are compared.
 HUB_ROUNDS = 2
 
@@ -53,6 +55,12 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
+def profile(hashes: np.ndarray) -> bytes:
+    """How many hashes fall into each of ``PROFILE`` classes, 255 at most, and the size of the set."""
+    counts = np.bincount((hashes % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + len(hashes).to_bytes(8, "little")
+
+
 @functools.lru_cache(4096)
 def _part_begins(parts: int) -> np.ndarray:
     """Where each of ``parts`` equal ranges of 64-bit numbers begins."""
@@ -102,6 +110,15 @@ class Similarity:
             found.append(signatures[filled.ravel() >= least])
         return np.concatenate(found).view(np.int64)
 
+    def may_link(self, a: bytes, b: bytes) -> bool:
+        """Whether two profiles differ by no more than those of linked sets can.
+
+        A shingle that only one set has changes one count of its profile by one at most.
+        """
+        n = int.from_bytes(a[PROFILE:], "little") + int.from_bytes(b[PROFILE:], "little")
+        counts = (np.frombuffer(x, np.uint8, PROFILE).astype(np.int16) for x in (a, b))
+        return (100 + self.percent) * int(np.abs(next(counts) - next(counts)).sum()) <= (100 - self.percent) * n
+
     def linked(self, a: bytes, b: bytes) -> bool:
         """Whether two sets of hashes are linked."""
         one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -142,12 +159,19 @@ def _open_groups(rows: DataFrame) -> DataFrame:
     return materialize(rows.join(several.select("signature"), "signature"), "open-groups")
 
 
-def _compared(pairs: DataFrame, hashes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets are linked."""
-    one = hashes.select(F.col("node").alias("a"), F.col("hashes").alias("of_a"))
-    other = hashes.select(F.col("node").alias("b"), F.col("hashes").alias("of_b"))
+def _sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both sets, as of_a and of_b."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col(column).alias(f"of_{side}")), side)
+    return pairs
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) whose sets are linked; whole sets travel only for pairs whose profiles allow a link."""
+    may_link = F.udf(similarity.may_link, "boolean", useArrow=False)
     linked = F.udf(similarity.linked, "boolean", useArrow=False)
-    return pairs.join(one, "a").join(other, "b").where(linked("of_a", "of_b")).select("a", "b")
+    likely = _sides(pairs, sets, "profile").where(may_link("of_a", "of_b")).select("a", "b")
+    return _sides(materialize(likely, "likely-pairs"), sets, "hashes").where(linked("of_a", "of_b")).select("a", "b")
 
 
 def _links(groups: DataFrame, hashes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,10 +228,14 @@ def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
     nodes = materialize(nodes.agg(F.min("doc_id").alias("node")), "shingle-nodes")
     groups = _candidates(sets, nodes)
 
-    hashed = F.udf(lambda text: shingles(text, size).tobytes(), "binary", useArrow=False)("text")
+    def whole(text: str | None) -> tuple[bytes, bytes]:
+        hashes = shingles(text, size)
+        return hashes.tobytes(), profile(hashes)
+
+    hashed = F.udf(whole, "struct<hashes:binary,profile:binary>", useArrow=False)("text")
     needed = groups.select(F.col("node").alias("doc_id")).distinct()
-    hashes = docs.select("doc_id", "text").join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("hashes"))
-    hashes = materialize(hashes, "shingle-hashes")
+    hashes = docs.select("doc_id", "text").join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("set"))
+    hashes = materialize(hashes.select("node", "set.*"), "shingle-hashes")
 
     linked = components(_links(groups, hashes, similarity))
     ends = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
