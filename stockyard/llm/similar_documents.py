@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
@@ -23,10 +23,8 @@ from stockyard.session import materialize
 BLOCK_PARTS, MAY_DIFFER = 2, 1
 #: One block in so many is added, so that the least telling signatures can be left out.
 SPARE = 4
-#: Classes of hashes that are counted to rule out pairs without their whole sets.
-PROFILE = 256
-#: How often the nodes of a signature are compared with one of them before all that are still apart are compared.
-HUB_ROUNDS = 2
+#: 64-bit words of a sketch, which rules out most pairs where they are joined.
+SKETCH = 4
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -55,10 +53,14 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
-def profile(hashes: np.ndarray) -> bytes:
-    """How many hashes fall into each of ``PROFILE`` classes, 255 at most, and the size of the set."""
-    counts = np.bincount((hashes % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + len(hashes).to_bytes(8, "little")
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each of 64 * ``SKETCH`` classes of hashes: whether the class holds an odd number of them.
+
+    A shingle that only one of two sets has changes one bit, so sketches differ in no more
+    bits than their sets do in shingles.
+    """
+    odd = np.bincount((hashes % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 @functools.lru_cache(4096)
@@ -110,14 +112,11 @@ class Similarity:
             found.append(signatures[filled.ravel() >= least])
         return np.concatenate(found).view(np.int64)
 
-    def may_link(self, a: bytes, b: bytes) -> bool:
-        """Whether two profiles differ by no more than those of linked sets can.
-
-        A shingle that only one set has changes one count of its profile by one at most.
-        """
-        n = int.from_bytes(a[PROFILE:], "little") + int.from_bytes(b[PROFILE:], "little")
-        counts = (np.frombuffer(x, np.uint8, PROFILE).astype(np.int16) for x in (a, b))
-        return (100 + self.percent) * int(np.abs(next(counts) - next(counts)).sum()) <= (100 - self.percent) * n
+    def may_be_linked(self, n: Column, bits: Column, other_n: Column, other_bits: Column) -> Column:
+        """Whether sizes and sketches of two sets allow a link."""
+        near = 100 * F.least(n, other_n) >= self.percent * F.greatest(n, other_n)
+        differing = sum(F.bit_count(bits[i].bitwiseXOR(other_bits[i])) for i in range(SKETCH))
+        return near & ((100 + self.percent) * differing <= (100 - self.percent) * (n + other_n))
 
     def linked(self, a: bytes, b: bytes) -> bool:
         """Whether two sets of hashes are linked."""
@@ -143,13 +142,13 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _candidates(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(signature, node, n, component) of every signature that several sets share."""
+    """(signature, node, n, sketch, component) of every signature that several sets share."""
     rows = sets.select(F.explode("signatures").alias("signature"), "set_key")
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # By range of signature and set, so that a signature of very many sets is spread over tasks.
     in_order = rows.repartitionByRange(tasks, "signature", "set_key").sortWithinPartitions("signature", "set_key")
     shared = materialize(in_order.mapInArrow(_shared_signatures, "signature bigint, set_key bigint"), "signatures")
-    named = shared.distinct().join(nodes.select("set_key", "node", "n"), "set_key").select("signature", "node", "n")
+    named = shared.distinct().join(nodes.drop("digest"), "set_key").drop("set_key")
     return _open_groups(named.withColumn("component", F.col("node")))
 
 
@@ -159,48 +158,38 @@ def _open_groups(rows: DataFrame) -> DataFrame:
     return materialize(rows.join(several.select("signature"), "signature"), "open-groups")
 
 
-def _sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """``pairs`` with ``column`` of both sets, as of_a and of_b."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col(column).alias(f"of_{side}")), side)
-    return pairs
+def _likely_pairs(groups: DataFrame, others: DataFrame, similarity: Similarity) -> DataFrame:
+    """Distinct pairs (a, b) of nodes with a signature in common that are still apart and may be linked."""
+    others = others.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "sketch")])
+    likely = similarity.may_be_linked(*map(F.col, ("n", "sketch", "other_n", "other_sketch")))
+    apart = groups.join(others, "signature").where((F.col("component") != F.col("other_component")) & likely)
+    return apart.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets are linked; whole sets travel only for pairs whose profiles allow a link."""
-    may_link = F.udf(similarity.may_link, "boolean", useArrow=False)
+    """The pairs (a, b) whose whole sets are linked."""
+    pairs = materialize(pairs, "pairs")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")), side)
     linked = F.udf(similarity.linked, "boolean", useArrow=False)
-    likely = _sides(pairs, sets, "profile").where(may_link("of_a", "of_b")).select("a", "b")
-    return _sides(materialize(likely, "likely-pairs"), sets, "hashes").where(linked("of_a", "of_b")).select("a", "b")
+    return materialize(pairs.where(linked("of_a", "of_b")).select("a", "b"), "links")
 
 
 def _links(groups: DataFrame, hashes: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) that connect every two nodes that any links connect.
 
-    In each hub round one node of every signature, the one that shares most signatures, is
-    compared with the others. That joins most groups of near copies, whose members then
-    need no comparison with one another: a link within a component adds nothing. At last
-    every two nodes that share a signature and are still apart are compared.
+    First one node of every signature, the one that shares most signatures, is compared
+    with the others. That joins most groups of near copies, whose members then need no
+    comparison with one another: a link within a component adds nothing. Then every two
+    nodes that share a signature and are still apart are compared.
     """
-    links = None
-    shares = materialize(groups.groupBy("node").agg(F.count("*").alias("shares")), "shares")
-    for turn in range(HUB_ROUNDS + 1):
-        if turn < HUB_ROUNDS:
-            top = F.max(F.struct("shares", "node", "component", "n")).alias("top")
-            hubs = groups.join(shares, "node").groupBy("signature").agg(top).select("signature", "top.*")
-        else:
-            hubs = groups
-        hubs = hubs.select("signature", F.col("node").alias("hub"), F.col("component").alias("of_hub"), F.col("n").alias("n_hub"))
-        near = 100 * F.least("n", "n_hub") >= similarity.percent * F.greatest("n", "n_hub")
-        apart = groups.join(hubs, "signature").where((F.col("component") != F.col("of_hub")) & near)
-        pairs = apart.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-        found = _compared(materialize(pairs, "pairs"), hashes, similarity)
-        links = materialize(found if links is None else links.union(found), "links")
-        if turn < HUB_ROUNDS:
-            left = groups.drop("component").join(components(links), "node", "left")
-            groups = _open_groups(left.withColumn("component", F.coalesce("component", "node")))
-            shares = shares.join(hubs.select(F.col("hub").alias("node")).distinct(), "node", "left_anti")
-    return links
+    shares = groups.groupBy("node").agg(F.count("*").alias("shares"))
+    top = F.max(F.struct("shares", "node", "component", "n", "sketch")).alias("top")
+    hubs = groups.join(shares, "node").groupBy("signature").agg(top).select("signature", "top.*")
+    links = _compared(_likely_pairs(groups, hubs, similarity), hashes, similarity)
+    joined = groups.drop("component").join(components(links), "node", "left")
+    apart = _open_groups(joined.withColumn("component", F.coalesce("component", "node")))
+    return links.union(_compared(_likely_pairs(apart, apart, similarity), hashes, similarity))
 
 
 def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
@@ -215,27 +204,24 @@ def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
 
     similarity = Similarity(percent)
 
-    def described(text: str | None) -> tuple[int, bytes | None, int | None, list[int]]:
+    def described(text: str | None) -> tuple[int, bytes | None, int | None, list[int], list[int]]:
         hashes = shingles(text, size)
         if not len(hashes):
-            return 0, None, None, []
+            return 0, None, None, [], []
         digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        return len(hashes), digest, int.from_bytes(digest[:8], "little", signed=True), similarity.signatures(hashes).tolist()
+        key = int.from_bytes(digest[:8], "little", signed=True)
+        return len(hashes), digest, key, sketch(hashes).tolist(), similarity.signatures(hashes).tolist()
 
-    found = F.udf(described, "struct<n:bigint,digest:binary,set_key:bigint,signatures:array<bigint>>", useArrow=False)
+    found = F.udf(described, "struct<n:bigint,digest:binary,set_key:bigint,sketch:array<bigint>,signatures:array<bigint>>", useArrow=False)
     sets = materialize(docs.select("doc_id", found("text").alias("set")).select("doc_id", "set.*"), "shingle-sets")
-    nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "set_key", "n")
+    nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "set_key", "n", "sketch")
     nodes = materialize(nodes.agg(F.min("doc_id").alias("node")), "shingle-nodes")
     groups = _candidates(sets, nodes)
 
-    def whole(text: str | None) -> tuple[bytes, bytes]:
-        hashes = shingles(text, size)
-        return hashes.tobytes(), profile(hashes)
-
-    hashed = F.udf(whole, "struct<hashes:binary,profile:binary>", useArrow=False)("text")
+    hashed = F.udf(lambda text: shingles(text, size).tobytes(), "binary", useArrow=False)("text")
     needed = groups.select(F.col("node").alias("doc_id")).distinct()
-    hashes = docs.select("doc_id", "text").join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("set"))
-    hashes = materialize(hashes.select("node", "set.*"), "shingle-hashes")
+    hashes = docs.select("doc_id", "text").join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("hashes"))
+    hashes = materialize(hashes, "shingle-hashes")
 
     linked = components(_links(groups, hashes, similarity))
     ends = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))

@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +69,26 @@ def test_similar_documents(docs, empty):
     assert find_similar(empty, 80, 5).count() == 0
 
 
+def test_similar_documents_match_a_comparison_of_all_pairs(spark):
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(base if draw.random() < 0.8 else draw.sample(base, 60))
+        for _ in range(draw.randrange(9)):
+            words[draw.randrange(len(words))] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    least = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            low, high = sorted((least[a], least[b]))
+            least = [low if x == high else x for x in least]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in find_similar(rows, 90, 3).collect()} == dict(enumerate(least))
+    assert 1 < len(set(least)) < len(least)
+
+
 def test_repeated_passages_go_from_later_documents(docs, empty):
     rows = {r["doc_id"]: r for r in remove_repeats(docs).collect()}
     assert rows[5]["text"] == LONG and rows[5]["n_removed"] == 0 and rows[3]["text"] is None
