@@ -1,8 +1,10 @@
 """Removes passages that occur in the corpus before.
 
-Every run of several consecutive sentences is hashed, at each sentence where one can
-begin. The hashes of the whole corpus are sorted, equal ones meet, and all sentences of a
-run that is not its first occurrence are removed. Sorting by range of hash and place
+The shortest long enough run of consecutive sentences is hashed from each sentence where
+one can begin, and back from each where one can end, so the runs inside a repeated
+passage reach both its first and its last sentence. The hashes of the whole corpus are
+sorted, equal ones meet, and all sentences of a run that is not its first occurrence are
+removed. Sorting by range of hash and place
 spreads a passage that very many documents share over many tasks.
 """
 
@@ -25,21 +27,29 @@ RUN_SENTENCES, RUN_WORDS = 2, 20
 RUN = "array<struct<run:bigint,begin:int,end:int>>"
 
 
+def _shortest(words: list[int]) -> Iterator[tuple[int, int]]:
+    """(first, end) of the shortest long enough run from every sentence, given the sentences' numbers of words."""
+    end, total = 0, 0
+    for first, own in enumerate(words):
+        while end < len(words) and (total < RUN_WORDS or end - first < RUN_SENTENCES):
+            total += words[end]
+            end += 1
+        if total < RUN_WORDS or end - first < RUN_SENTENCES:
+            break
+        yield first, end
+        total -= own
+
+
 def sentence_runs(text: str | None) -> list[tuple[int, int, int]]:
-    """(hash, begin, end) of the shortest long enough run from every sentence; white space doesn't count."""
+    """(hash, begin, end) of the shortest long enough runs from and up to every sentence; white space doesn't count."""
     sentences = [(m.start(), m.end(), m[0].split()) for m in SENTENCE.finditer(text or "") if m[0].strip()]
-    hashes = [xxhash.xxh3_64_intdigest(" ".join(words)) for _, _, words in sentences]
-    runs, last, words = [], 0, 0
-    for first, (begin, _, own) in enumerate(sentences):
-        while last < len(sentences) and (words < RUN_WORDS or last - first < RUN_SENTENCES):
-            words += len(sentences[last][2])
-            last += 1
-        if words < RUN_WORDS or last - first < RUN_SENTENCES:
-            break
-        key = xxhash.xxh3_64_intdigest(np.array(hashes[first:last], np.uint64).tobytes())
-        runs.append((key - (1 << 63), begin, sentences[last - 1][1]))
-        words -= len(own)
-    return runs
+    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(words)) for _, _, words in sentences], np.uint64)
+    sizes = [len(words) for _, _, words in sentences]
+    runs = set(_shortest(sizes)) | {(len(sizes) - end, len(sizes) - first) for first, end in _shortest(sizes[::-1])}
+    return [
+        (xxhash.xxh3_64_intdigest(hashes[first:end].tobytes()) - (1 << 63), sentences[first][0], sentences[end - 1][1])
+        for first, end in sorted(runs)
+    ]
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,6 +99,13 @@ def test_repeated_passages_go_from_later_documents(docs, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_repeated_passages_go_up_to_their_last_sentence(spark):
+    passage = "".join(" ".join(f"{name}{i}" for i in range(n)) + ". " for name, n in (("a", 12), ("b", 12), ("c", 6)))
+    frame = spark.createDataFrame([(1, passage + "One end."), (2, "Own start. " + passage + "Other end.")], "doc_id long, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in remove_repeats(frame).collect()}
+    assert cleaned == {1: passage + "One end.", 2: "Own start. Other end."}
+
+
 def test_personal_data_is_found_and_masked(spark, empty):
     # Made-up addresses and numbers; the card passes Luhn and the account passes mod 97.
     text = "Mail é a.b@x.org or card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.1, +1 (555) 010-9999, DE89 3704 0044 0532 0130 00"
