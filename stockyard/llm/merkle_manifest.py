@@ -10,6 +10,8 @@ over many tasks. Within a block a node lies in the row of its first leaf: its si
 is then a fixed number of rows away, which a lag or lead window reads.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from stockyard.session import materialize
 LEVELS = 8
 BLOCK = 1 << LEVELS
 PROOF = "array<struct<digest:string,left:boolean>>"
-IN_BLOCK = Window.partitionBy("tree", "block").orderBy("place")
 
 
 def record_digest(*fields: Column) -> Column:
@@ -64,13 +65,18 @@ def _placed(nodes: DataFrame, group: str, order: list[str]) -> DataFrame:
     return found.withColumn("place", F.col("number") + F.col("shift")).drop("of", "in", "part", "number", "shift")
 
 
+def _moved(move: Callable[[str, int], Column], column: str, rows: int) -> Column:
+    """``column`` of the row that lies ``rows`` places away in the same block; ``move`` is a lag or lead."""
+    return move(column, rows).over(Window.partitionBy("tree", "block").orderBy("place"))
+
+
 def _climbed(nodes: DataFrame, levels: int) -> DataFrame:
     """``nodes`` after the levels of a block: their siblings by level, and in a block's first row the block's top."""
     nodes = nodes.withColumn("block", F.floor(F.col("place") / BLOCK))
     for level in range(levels):
         step = 1 << level
         slot, several = F.col("place") % (2 * step), F.col("size") > step
-        right, left = (move("node", step).over(IN_BLOCK) for move in (F.lead, F.lag))
+        right, left = _moved(F.lead, "node", step), _moved(F.lag, "node", step)
         nodes = nodes.withColumn(f"sibling_{level}", F.when(several & (slot == 0), right).when(several & (slot == step), left))
         parent = F.sha2(F.concat("node", F.coalesce(f"sibling_{level}", F.lit(""))), 256)
         nodes = nodes.withColumn("node", F.when(several & (slot == 0), parent).otherwise(F.col("node")))
@@ -82,7 +88,7 @@ def _descended(nodes: DataFrame, levels: int) -> DataFrame:
     for level in reversed(range(levels)):
         step = 1 << level
         slot, several = F.col("place") % (2 * step), F.col("size") > step
-        above = F.when(slot == step, F.lag("proof", step).over(IN_BLOCK)).otherwise(F.col("proof"))
+        above = F.when(slot == step, _moved(F.lag, "proof", step)).otherwise(F.col("proof"))
         nodes = nodes.withColumn("proof", above)
         own = F.array(F.struct(F.col(f"sibling_{level}").alias("digest"), (slot == step).alias("left")))
         nodes = nodes.withColumn("proof", F.when(several & (F.col("place") % step == 0), F.concat(own, "proof")).otherwise(F.col("proof")))
