@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.content_sort import find_copies
+from stockyard.llm.near_copies import find_near_copies
 from stockyard.llm.packing import pack, token_pieces
 from stockyard.llm.personal_data import find_personal_data
 from stockyard.llm.piece_codec import decode_pieces, encode_pieces
@@ -115,6 +116,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return find_similar(read_table(spark, folder, "documents"), percent=90, size=3)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to by four-word shingles, and whether it is the one kept."""
+    return find_near_copies(read_table(spark, folder, "documents"), percent=80, size=4)
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may enter the corpus: by path rules, else by the list of unwanted hosts."""
     return filter_urls(read_table(spark, folder, "pages"), URL_RULES, F.col("host").rlike(UNWANTED_HOSTS))
