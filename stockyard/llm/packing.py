@@ -8,6 +8,7 @@ so no row is shuffled, and each leaves only its last open sequences part-filled.
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,18 +18,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
+from tokenizers import Tokenizer
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "array<struct<start:bigint,length:bigint,token_ids:binary>>"
 
 
+#: The vocabularies' only special token, whose id follows the merged ones.
+END_OF_TEXT = "<|endoftext|>"
+#: Longer runs of white space overflow the rank file's encoder, which splits texts by backtracking.
+LONG_SPACE = re.compile(r"\s{10000}")
+
+
 @functools.cache
-def byte_encoding(ranks: str) -> tiktoken.Encoding:
+def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
     """The byte-level encoding of a rank file: a base-64 token and its id on each line."""
-    with open(ranks, "rb") as lines:
+    with open(f"{vocabulary}.tiktoken", "rb") as lines:
         merged = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merged, special_tokens={})
+    special = {END_OF_TEXT: len(merged)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merged, special_tokens=special)
+
+
+@functools.cache
+def _plain_encoding(vocabulary: str) -> Tokenizer:
+    """The same encoding by a slower library that takes any text."""
+    return Tokenizer.from_file(f"{vocabulary}.json")
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of ``text``; the special token in it gets its own id."""
+    if LONG_SPACE.search(text):
+        return np.array(_plain_encoding(vocabulary).encode(text, add_special_tokens=False).ids)
+    return byte_encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -37,17 +59,17 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(max(0, end - capacity), min(end, capacity)) for end in ends]
 
 
-def token_pieces(docs: DataFrame, ranks: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """One row per piece of a document: doc_id, piece, start, length, token_ids.
 
     A document is the ids of its text and then ``end_id``; a null text counts as
     empty. Only documents longer than ``capacity`` are cut. ``token_ids`` holds
-    unsigned little-endian 32-bit ids. ``ranks`` is the vocabulary's file on every worker.
+    unsigned little-endian 32-bit ids. ``vocabulary`` is the path of the vocabulary on every worker, without the
+    endings .tiktoken and .json of its two files.
     """
 
     def pieces(text: str | None) -> list[tuple[int, int, bytes]]:
-        ids = byte_encoding(ranks).encode_to_numpy(text or "", disallowed_special=())
-        ids = np.append(ids, end_id).astype("<u4")
+        ids = np.append(token_ids(text or "", vocabulary), end_id).astype("<u4")
         return [(start, n, ids[start : start + n].tobytes()) for start, n in cut(len(ids), capacity)]
 
     encoded = F.udf(pieces, PIECES, useArrow=False)("text")

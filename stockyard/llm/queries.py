@@ -62,7 +62,7 @@ def _vocabulary(name: str) -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in training sequences of 1,024 tokens: its pieces, their places and digests of their ids."""
     documents = read_table(spark, folder, "documents")
-    pieces = token_pieces(documents, _vocabulary("byte_bpe_50k.tiktoken"), END_OF_DOCUMENT)
+    pieces = token_pieces(documents, _vocabulary("byte_bpe_50k"), END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 

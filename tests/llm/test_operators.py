@@ -126,7 +126,7 @@ def test_personal_data_is_found_and_masked(spark, empty):
 
 
 def test_packed_sequences_have_no_gaps(docs, empty):
-    pieces = pack(token_pieces(docs, os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken"), 2, capacity=64), capacity=64)
+    pieces = pack(token_pieces(docs, os.path.join(VOCABULARIES, "byte_bpe_50k"), 2, capacity=64), capacity=64)
     by_sequence = {}
     for row in pieces.collect():
         assert len(row["token_ids"]) == 4 * row["length"]
@@ -137,7 +137,7 @@ def test_packed_sequences_have_no_gaps(docs, empty):
             assert offset == at
             at += length
         assert at <= 64
-    assert pack(token_pieces(empty, os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken"), 2)).count() == 0
+    assert pack(token_pieces(empty, os.path.join(VOCABULARIES, "byte_bpe_50k"), 2)).count() == 0
 
 
 def test_quality_model_separates_noise(spark, empty):
