@@ -87,6 +87,19 @@ def feed_keys(feed: DataFrame, listings: DataFrame) -> DataFrame:
     return tagged.filter(F.col("reason").isNull()).select("ticker", F.col("trade_date").alias("date")).distinct()
 
 
+def feed_rows(finals: DataFrame, *more: str) -> DataFrame:
+    """Final versions in the curated layout with ``source`` 'feed', and the columns ``more``."""
+    return finals.select(
+        "ticker",
+        *[nan_to_null(F.col(c)).alias(c) for c in ("open", "close", "low", "high")],
+        "volume",
+        "date",
+        F.year("date").alias("year"),
+        F.lit("feed").alias("source"),
+        *more,
+    )
+
+
 def merge_into_history(history: DataFrame, finals: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
     """History rows without a final feed version, plus one row per final version.
 
@@ -100,15 +113,7 @@ def merge_into_history(history: DataFrame, finals: DataFrame, replaced: DataFram
     kept = history.join(keys, ["ticker", "date"], "left_anti").select(
         *CURATED_COLUMNS, F.lit("history").alias("source")
     )
-    fresh = finals.select(
-        "ticker",
-        *[nan_to_null(F.col(c)).alias(c) for c in ("open", "close", "low", "high")],
-        "volume",
-        "date",
-        F.year("date").alias("year"),
-        F.lit("feed").alias("source"),
-    )
-    return kept.unionByName(fresh)
+    return kept.unionByName(feed_rows(finals))
 
 
 def corrections(accepted: DataFrame) -> DataFrame:

@@ -50,6 +50,26 @@ CURATED_QUOTES = _schema(
     ("year", IntegerType()),
 )
 
+# The stored quote history: where each quote comes from, and the message that brought it, if any.
+QUOTE_HISTORY = StructType(
+    CURATED_QUOTES.fields + [StructField("source", StringType(), True), StructField("msg_id", LongType(), True)]
+)
+
+# The stored summary that both reports read.
+TICKER_YEAR_SUMMARY = _schema(
+    ("ticker", StringType()),
+    ("year", IntegerType()),
+    ("first_date", DateType()),
+    ("last_date", DateType()),
+    ("first_close", DoubleType()),
+    ("last_close", DoubleType()),
+    ("min_price", DoubleType()),
+    ("max_price", DoubleType()),
+    ("total_volume", LongType()),
+    ("quote_count", LongType()),
+    ("avg_volume", DoubleType()),
+)
+
 # Delimited text files seen line by line.
 TEXT_LINES = _schema(
     ("line_id", LongType()),

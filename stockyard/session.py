@@ -1,5 +1,6 @@
 """Session helpers: where jobs may write scratch output."""
 
+import gc
 import tempfile
 import uuid
 
@@ -47,3 +48,13 @@ def materialize(df, purpose: str):
     path = fresh_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Frees the disk that shuffles of finished tables take.
+
+    Spark deletes their files once the driver's JVM finds them unused, which can take so
+    long that the shuffles of a long job pile up. This makes it look now.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
