@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.functions import pct_change
 from stockyard.operators.listings import distinct_listings
 from stockyard.operators.validation import dated_quotes
 from stockyard.operators.yearly import listed_summary, with_pct_change, yearly_summary
@@ -36,6 +37,40 @@ def stock_report_for_curated(curated: DataFrame, listings: DataFrame) -> DataFra
     return stock_report_from_summary(summary.join(distinct_listings(listings), "ticker", "inner"))
 
 
+def stock_history_report(summary_with_names: DataFrame) -> DataFrame:
+    """Per stock: its quoted years, the change over all of them, and its best and worst year.
+
+    ``summary_with_names`` has a row per ticker and year. Of equally good years the
+    earliest counts.
+    """
+    first = F.min(F.when(F.col("first_close").isNotNull(), F.struct("year", F.col("first_close").alias("close"))))
+    last = F.max(F.when(F.col("last_close").isNotNull(), F.struct("year", F.col("last_close").alias("close"))))
+    change = F.col("perc_dif")
+    best = F.min(F.when(change.isNotNull(), F.struct((-change).alias("order"), "year", change.alias("change"))))
+    worst = F.min(F.when(change.isNotNull(), F.struct(change.alias("change"), "year")))
+    stocks = with_pct_change(summary_with_names).groupBy("ticker", "name").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count("*").alias("n_years"),
+        first.alias("first"),
+        last.alias("last"),
+        best.alias("best"),
+        worst.alias("worst"),
+    )
+    return stocks.select(
+        "ticker",
+        "name",
+        "first_year",
+        "last_year",
+        "n_years",
+        pct_change(F.col("first.close"), F.col("last.close")).alias("perc_dif"),
+        F.col("best.year").alias("best_year"),
+        F.col("best.change").alias("best_perc_dif"),
+        F.col("worst.year").alias("worst_year"),
+        F.col("worst.change").alias("worst_perc_dif"),
+    )
+
+
 def sorted_report(report: DataFrame, keys) -> DataFrame:
     """The report in ascending key order (a range-partitioned sort, no single-task step)."""
     return report.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

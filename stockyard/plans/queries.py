@@ -9,7 +9,7 @@ returns a lazy DataFrame. Jobs that store their result live in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import approx, classify, industry, listings as lst, quality, reports, validation, yearly
+from stockyard.operators import approx, classify, industry, listings as lst, market, quality, reports, risk, validation, yearly
 from stockyard.sources.tables import read_listings, read_quotes
 
 
@@ -139,6 +139,16 @@ def stock_report_preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview(stock_yearly_report(spark, folder), reports.STOCK_REPORT_KEYS)
 
 
+def stock_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock: the change since its first quoted year, and its best and worst year."""
+    return reports.stock_history_report(yearly.listed_summary(*_inputs(spark, folder)))
+
+
+def yearly_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and year: how much its close varied from day to day, and its deepest fall."""
+    return risk.yearly_risk(*_inputs(spark, folder))
+
+
 def yearly_top_gainers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten listed stocks with the highest percentage change per year."""
     return reports.yearly_top_gainers(*_inputs(spark, folder))
@@ -193,6 +203,16 @@ def industry_report_preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview(industry_yearly_report(spark, folder), reports.INDUSTRY_REPORT_KEYS)
 
 
+def market_growth_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly growth and traded volume of the market, of each sector and of each industry."""
+    return market.market_growth_rollup(_members(spark, folder))
+
+
+def stock_vs_industry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's yearly change beside its industry's growth, with its place among the industry's stocks."""
+    return market.stock_vs_industry(_members(spark, folder))
+
+
 # Data quality -----------------------------------------------------------------------------
 
 

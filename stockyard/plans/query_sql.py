@@ -324,6 +324,68 @@ STREAMING_INDUSTRY_YEARLY_REPORT = (
     "WITH " + _FEED + _FEED_COUNTED + ",".join([_PICKED, _SUMMARY]) + _MEMBERS + "\nSELECT * FROM report"
 )
 
+MARKET_GROWTH_ROLLUP = _BASE + _MEMBERS + r""",
+levels AS (
+    SELECT year, 'market' AS level, NULL AS sector, NULL AS industry, first_close, last_close, total_volume FROM members
+    UNION ALL SELECT year, 'sector', sector, NULL, first_close, last_close, total_volume FROM members
+    UNION ALL SELECT year, 'industry', sector, industry, first_close, last_close, total_volume FROM members
+)
+SELECT year, level, sector, industry,
+       100.0 * (sum(last_close) - sum(first_close)) / nullif(sum(first_close), 0) AS growth,
+       count(*) AS n_stocks, CAST(sum(total_volume) AS BIGINT) AS volume
+FROM levels GROUP BY year, level, sector, industry"""
+
+STOCK_VS_INDUSTRY_REPORT = _BASE + _MEMBERS + r"""
+SELECT m.ticker, m.year, m.industry, m.sector, m.growth AS perc_dif, g.industry_growth,
+       CASE WHEN m.growth IS NOT NULL THEN 1 + (
+           SELECT count(*) FROM members o
+           WHERE o.industry = m.industry AND o.sector = m.sector AND o.year = m.year AND o.growth > m.growth) END AS place,
+       (SELECT count(o.growth) FROM members o
+        WHERE o.industry = m.industry AND o.sector = m.sector AND o.year = m.year) AS n_stocks
+FROM members m JOIN growth g USING (industry, sector, year)"""
+
+STOCK_HISTORY_REPORT = _BASE + r""",
+closes AS (
+    SELECT ticker, min(date) AS d1, max(date) AS d2 FROM counted WHERE close IS NOT NULL GROUP BY ticker
+),
+ends AS (
+    SELECT c.ticker, min(CASE WHEN q.date = d1 THEN q.close END) AS first, min(CASE WHEN q.date = d2 THEN q.close END) AS last
+    FROM closes c JOIN counted q ON q.ticker = c.ticker GROUP BY c.ticker
+),
+best AS (
+    SELECT ticker, year, perc_dif, row_number() OVER (PARTITION BY ticker ORDER BY perc_dif DESC, year) AS rn
+    FROM summary WHERE perc_dif IS NOT NULL
+),
+worst AS (
+    SELECT ticker, year, perc_dif, row_number() OVER (PARTITION BY ticker ORDER BY perc_dif, year) AS rn
+    FROM summary WHERE perc_dif IS NOT NULL
+)
+SELECT s.ticker, p.name, min(s.year) AS first_year, max(s.year) AS last_year, count(*) AS n_years,
+       any_value(100.0 * (e.last - e.first) / nullif(e.first, 0)) AS perc_dif,
+       any_value(b.year) AS best_year, any_value(b.perc_dif) AS best_perc_dif,
+       any_value(w.year) AS worst_year, any_value(w.perc_dif) AS worst_perc_dif
+FROM summary s JOIN picked p USING (ticker)
+LEFT JOIN ends e USING (ticker)
+LEFT JOIN best b ON b.ticker = s.ticker AND b.rn = 1
+LEFT JOIN worst w ON w.ticker = s.ticker AND w.rn = 1
+GROUP BY s.ticker, p.name"""
+
+YEARLY_RISK_REPORT = "WITH " + ",".join([_DATED, _COUNTED]) + r""",
+days AS (
+    SELECT ticker, year, date, min(close) AS close FROM counted
+    WHERE close > 0 AND close < 'infinity'::DOUBLE GROUP BY ticker, year, date
+),
+moves AS (
+    SELECT ticker, year, close, lag(close) OVER w AS previous, max(close) OVER w AS high
+    FROM days WINDOW w AS (PARTITION BY ticker, year ORDER BY date)
+)
+SELECT ticker, year, count(*) AS n_days,
+       CASE WHEN count(previous) >= 2 THEN
+           CASE WHEN stddev_samp(100.0 * (close - previous) / previous) < 1e-9 THEN 0.0
+                ELSE stddev_samp(100.0 * (close - previous) / previous) END END AS volatility,
+       max(100.0 * (high - close) / high) AS max_drawdown
+FROM moves GROUP BY ticker, year"""
+
 # The name classifier: word votes learned from the classified listings, the best vote sum per
 # unclassified listing, the most common pair for names without a known word.
 MISSING_CLASSIFICATION_MODEL = "WITH " + _PICKED + r""",

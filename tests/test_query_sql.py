@@ -6,6 +6,7 @@ import pytest
 
 from stockyard.plans import feed_queries as FQ
 from stockyard.plans import queries as Q
+from stockyard.plans import quote_history as H
 from stockyard.plans import query_sql as R
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
@@ -37,10 +38,15 @@ CASES = {
     "industry_top_gainer": (Q.industry_top_gainer, R.INDUSTRY_TOP_GAINER),
     "industry_top_gainer_ties": (Q.industry_top_gainer_ties, R.INDUSTRY_TOP_GAINER_TIES),
     "industry_top_volume": (Q.industry_top_volume, R.INDUSTRY_TOP_VOLUME),
+    "market_growth_rollup": (Q.market_growth_rollup, R.MARKET_GROWTH_ROLLUP),
+    "stock_vs_industry_report": (Q.stock_vs_industry_report, R.STOCK_VS_INDUSTRY_REPORT),
+    "stock_history_report": (Q.stock_history_report, R.STOCK_HISTORY_REPORT),
+    "yearly_risk_report": (Q.yearly_risk_report, R.YEARLY_RISK_REPORT),
     "unknown_ticker_quotes": (Q.unknown_ticker_quotes, R.UNKNOWN_TICKER_QUOTES),
     "rejected_quote_summary": (Q.rejected_quote_summary, R.REJECTED_QUOTE_SUMMARY),
     "listings_without_quotes": (Q.listings_without_quotes, R.LISTINGS_WITHOUT_QUOTES),
     "duplicate_quote_dates": (Q.duplicate_quote_dates, R.DUPLICATE_QUOTE_DATES),
+    "merge_feed_into_stored_quotes": (H.merge_feed_into_quotes, R.MERGE_FEED_INTO_QUOTES),
     "merge_feed_into_quotes": (FQ.merge_feed_into_quotes, R.MERGE_FEED_INTO_QUOTES),
     "stock_yearly_report_with_feed": (FQ.stock_yearly_report_with_feed, R.STOCK_YEARLY_REPORT_WITH_FEED),
     "feed_corrections": (FQ.feed_corrections, R.FEED_CORRECTIONS),
