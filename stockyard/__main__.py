@@ -4,9 +4,11 @@
     spark-submit stockyard/__main__.py <job> --tables <folder> --out <folder>
 
 Jobs: validate, curate, stock-report, industry-report, text-files, ladder, feed,
-raw-files, classify. Tables are read as ``<folder>/<name>.parquet``; raw-files reads
-``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Each run publishes a new
-version under ``--out`` and prints its path; the feed job keeps its state and
+raw-files, classify, refresh, project. Tables are read as ``<folder>/<name>.parquet``; raw-files and project
+read ``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Each run publishes a new
+version under ``--out`` and prints its path. refresh merges the feed into the stored history
+and brings both reports up to date; project goes from raw files to both reports, and
+continues a run that stopped when it is given the same ``--run``. The feed job keeps its state and
 checkpoints under ``--out`` and resumes from them.
 """
 
@@ -16,9 +18,11 @@ from pyspark.sql import SparkSession
 
 from stockyard.operators import sampling
 from stockyard.operators.validation import curate_quotes
-from stockyard.plans import jobs
+from stockyard.plans import jobs, project_run, quote_history
+from stockyard.sources import lines as L
 from stockyard.sources import versions
 from stockyard.sources.tables import read_listings, read_quotes
+from stockyard.sources.text_files import read_lines
 from stockyard.streaming import feed_stream
 
 
@@ -37,6 +41,8 @@ def main(argv=None) -> None:
             "feed",
             "raw-files",
             "classify",
+            "refresh",
+            "project",
         ],
     )
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
@@ -44,6 +50,7 @@ def main(argv=None) -> None:
     parser.add_argument("--leap-rule", action="store_true", help="also reject every 29 February")
     parser.add_argument("--max-files", type=int, default=None, help="feed files per micro-batch")
     parser.add_argument("--every", default=None, help="keep the feed running, one micro-batch per interval")
+    parser.add_argument("--run", default="first", help="name of the project run")
     args = parser.parse_args(argv)
 
     jobs.guard([args.out], [args.tables])
@@ -60,6 +67,15 @@ def main(argv=None) -> None:
         print(jobs.text_files_job(spark, args.tables, args.out))
     elif args.job == "classify":
         print(jobs.classify_job(spark, args.tables, args.out))
+    elif args.job == "refresh":
+        quote_history.refresh(spark, args.tables, args.out)
+        print(args.out)
+    elif args.job == "project":
+        folder = args.tables.rstrip("/")
+        prices = L.parse_lines(read_lines(spark, f"{folder}/prices*.csv"), L.RAW_PRICES)
+        listings = L.parse_lines(read_lines(spark, f"{folder}/listings*.csv"), L.RAW_LISTINGS)
+        project_run.run_project(spark, prices, listings, args.out, args.run)
+        print(args.out)
     elif args.job == "ladder":
         curated = curate_quotes(read_quotes(spark, args.tables), read_listings(spark, args.tables))
         print(versions.publish(spark, args.out, lambda path: sampling.replica_ladder(curated, path)))

@@ -86,14 +86,15 @@ def validate_quotes(
     )
 
 
-def to_curated(rows: DataFrame, date_col: str = "_date") -> DataFrame:
-    """Curated layout from raw rows holding a parsed date column: NaN prices become NULL."""
+def to_curated(rows: DataFrame, date_col: str = "_date", *more: str) -> DataFrame:
+    """Curated layout from raw rows holding a parsed date column, and the columns ``more``: NaN prices become NULL."""
     return rows.select(
         "ticker",
         *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
         "volume",
         F.col(date_col).alias("date"),
         F.year(date_col).alias("year"),
+        *more,
     )
 
 
