@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.session import materialize
+from stockyard.session import materialize, release_shuffles
 
 RUNS = "doc_id bigint, text_sha256 string, first_id bigint, copies bigint, first boolean, part bigint, edge boolean"
 
@@ -81,6 +81,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     nulls_last = F.col("doc_id").asc_nulls_last()
     in_order = texts.repartitionByRange(tasks, "text", nulls_last).sortWithinPartitions("text", nulls_last)
     runs = materialize(in_order.withColumn("text_sha256", F.sha2("text", 256)).mapInArrow(_runs, RUNS), "copies")
+    del in_order
+    release_shuffles(docs.sparkSession)
     # A run at the edge of a task's range may go on in the next task: at most two of them a task.
     edges = runs.where("edge AND first").groupBy(F.col("text_sha256").alias("sha"))
     whole = edges.agg(F.min("first_id").alias("least_id"), F.sum("copies").alias("all_copies"), F.min("part").alias("first_part"))

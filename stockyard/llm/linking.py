@@ -14,41 +14,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
-from stockyard.session import materialize
+from stockyard.session import materialize, release_shuffles
 
-#: Every two documents of a bucket are compared once there are at most so many pairs for each row, or after so many rounds.
-PAIRS_PER_ROW, ROUNDS = 16, 3
+#: Every two documents of a bucket are looked at once there are at most so many pairs for each row, or after so many rounds.
+PAIRS_PER_ROW, ROUNDS = 64, 3
+#: Words of a sketch that are looked at where every two documents of a bucket meet; the others follow for what is left.
+SHORT = 4
+#: So many buckets are remembered at most, to leave out others with the same nodes.
+MOST_SEEN = 1_000_000
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by bucket and node, the distinct ones with a neighbour in their bucket, and each batch's first and last."""
+    """Of distinct rows sorted by bucket and node, those that tell something new.
+
+    A node alone in its bucket tells nothing, nor does a bucket with the same nodes as an
+    earlier one. A batch's first and last bucket may go on outside, so they stay.
+    """
+    seen = set()
     for batch in batches:
         if not batch.num_rows:
             continue
         bucket, node = batch["bucket"].to_numpy(), batch["node"].to_numpy()
         other = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])])
-        bucket, rows = bucket[other], batch.filter(pa.array(other))
-        same = bucket[1:] == bucket[:-1]
-        lone = ~(np.concatenate([[False], same]) | np.concatenate([same, [False]]))
-        lone[[0, -1]] = False
-        yield rows.filter(pa.array(~lone))
+        bucket, node, rows = bucket[other], node[other].view(np.uint64), batch.filter(pa.array(other))
+        begins = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        sizes = np.diff(np.append(begins, len(bucket)))
+        mixed = (node ^ (node >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
+        members = np.add.reduceat(mixed ^ (mixed >> np.uint64(28)), begins)
+        stays = sizes > 1
+        for i in np.flatnonzero(stays).tolist():
+            stays[i] = (name := int(members[i])) not in seen
+            seen.add(name)
+        stays[[0, -1]] = True
+        if len(seen) > MOST_SEEN:
+            seen.clear()
+        yield rows.filter(pa.array(np.repeat(stays, sizes)))
 
 
 def shared_buckets(rows: DataFrame) -> DataFrame:
-    """Rows (bucket, node) without most of those that are alone in their bucket.
+    """Rows (bucket, node) without most of those that are alone in their bucket, or in one like another.
 
     Rows are dealt out by range of bucket and node, which spreads a bucket of very many
     nodes over several tasks.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = rows.repartitionByRange(tasks, "bucket", "node").sortWithinPartitions("bucket", "node")
-    return materialize(in_order.mapInArrow(_neighbours, "bucket bigint, node bigint"), "buckets").distinct()
+    shared = materialize(in_order.mapInArrow(_neighbours, "bucket bigint, node bigint"), "buckets")
+    del in_order
+    release_shuffles(spark)
+    return shared.distinct()
 
 
 def _open_buckets(rows: DataFrame) -> DataFrame:
     """Rows (bucket, node, component) of the buckets whose nodes aren't all in one component, with the bucket's ``members``."""
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.min("component").alias("x"), F.max("component").alias("y"))
-    return materialize(rows.join(sizes.where("x < y").select("bucket", "members"), "bucket"), "open-buckets")
+    still = materialize(rows.join(sizes.where("x < y").select("bucket", "members"), "bucket"), "open-buckets")
+    release_shuffles(rows.sparkSession)
+    return still
 
 
 def _likely_pairs(rows: DataFrame, may_be_linked: Callable) -> DataFrame:
@@ -62,6 +85,7 @@ def _likely_pairs(rows: DataFrame, may_be_linked: Callable) -> DataFrame:
 def _confirmed(pairs: DataFrame, docs: DataFrame, whole_set: Callable, linked: Callable[[bytes, bytes], bool]) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets are linked."""
     pairs = materialize(pairs, "pairs")
+    release_shuffles(docs.sparkSession)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     hashed = F.udf(whole_set, "binary", useArrow=False)("text")
     sets = materialize(docs.join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("hashes")), "whole-sets")
@@ -82,18 +106,19 @@ def connected(
 
     Two nodes are linked when they share a bucket and ``linked`` accepts the whole sets that
     ``whole_set`` makes of their texts in ``docs`` (doc_id, text). ``sketches`` (node, n,
-    sketch) rule most other pairs out: ``may_be_linked`` takes size and sketch of both.
+    sketch) rule most other pairs out: ``may_be_linked`` takes size and sketch of both, or the
+    sketches' first words.
     No link between two components is missed.
     """
     found = None
-    rows = _open_buckets(rows.withColumn("component", F.col("node")))
+    rows = _open_buckets(materialize(rows.withColumn("component", F.col("node")), "bucket-nodes"))
     for turn in range(ROUNDS + 1):
         total, pairs = rows.agg(F.count("*"), F.sum("members")).first()
         if not total:
             break
-        last = turn == ROUNDS or pairs <= PAIRS_PER_ROW * total
+        last = turn == ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * total)
         if last:
-            pairs = _likely_pairs(rows.join(sketches, "node"), may_be_linked)
+            pairs = _likely_pairs(rows.join(sketches.withColumn("sketch", F.slice("sketch", 1, SHORT)), "node"), may_be_linked)
         else:
             shares = rows.groupBy("node").agg(F.count("*").alias("shares"))
             top = F.max(F.struct("shares", "node", "component")).alias("top")
@@ -101,10 +126,10 @@ def connected(
             hubs = materialize(hubs.select("bucket", F.col("top.node").alias("hub"), F.col("top.component").alias("joined")), "hubs")
             apart = rows.join(hubs, "bucket").where("component != joined")
             pairs = apart.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-            for side in ("a", "b"):
-                pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct("n", "sketch").alias(f"of_{side}")), side)
-            likely = may_be_linked(*[F.col(c) for c in ("of_a.n", "of_a.sketch", "of_b.n", "of_b.sketch")])
-            pairs = pairs.where(likely).select("a", "b")
+        for side in ("a", "b"):
+            pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct("n", "sketch").alias(f"of_{side}")), side)
+        likely = may_be_linked(*[F.col(c) for c in ("of_a.n", "of_a.sketch", "of_b.n", "of_b.sketch")])
+        pairs = pairs.where(likely).select("a", "b")
         links = _confirmed(pairs, docs, whole_set, linked)
         found = links if found is None else found.union(links)
         if last:

@@ -7,16 +7,14 @@ contain, and only sets that share one are compared in full.
 """
 
 import functools
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.components import components
+from stockyard.llm.linking import connected, share_of_union, shared_buckets
 from stockyard.session import materialize
 
 #: Parts in a block, and how many of a block's parts may differ.
@@ -24,7 +22,7 @@ BLOCK_PARTS, MAY_DIFFER = 2, 1
 #: One block in so many is added, so that the least telling signatures can be left out.
 SPARE = 4
 #: 64-bit words of a sketch, which rules out most pairs where they are joined.
-SKETCH = 4
+SKETCH = 16
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -53,6 +51,11 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
+def _set_key(hashes: np.ndarray) -> int:
+    """A 64-bit name of a set."""
+    return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
+
+
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """One bit for each of 64 * ``SKETCH`` classes of hashes: whether the class holds an odd number of them.
 
@@ -115,81 +118,14 @@ class Similarity:
     def may_be_linked(self, n: Column, bits: Column, other_n: Column, other_bits: Column) -> Column:
         """Whether sizes and sketches of two sets allow a link."""
         near = 100 * F.least(n, other_n) >= self.percent * F.greatest(n, other_n)
-        differing = sum(F.bit_count(bits[i].bitwiseXOR(other_bits[i])) for i in range(SKETCH))
+        changed = F.zip_with(bits, other_bits, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+        differing = F.aggregate(changed, F.lit(0), lambda total, bits: total + bits)
         return near & ((100 + self.percent) * differing <= (100 - self.percent) * (n + other_n))
 
     def linked(self, a: bytes, b: bytes) -> bool:
         """Whether two sets of hashes are linked."""
-        one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
-
-
-def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature, those next to one with the same signature, and each batch's first and last.
-
-    Of neighbours that also have the same set only the first remains, so many copies of
-    one text cost one row a batch.
-    """
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        signature, key = batch["signature"].to_numpy(), batch["set_key"].to_numpy()
-        other = np.concatenate([[True], (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])])
-        signature, rows = signature[other], batch.filter(pa.array(other))
-        same = signature[1:] == signature[:-1]
-        yield rows.filter(pa.array(np.concatenate([[True], same]) | np.concatenate([same, [True]])))
-
-
-def _candidates(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(signature, node, n, sketch, component) of every signature that several sets share."""
-    rows = sets.select(F.explode("signatures").alias("signature"), "set_key")
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # By range of signature and set, so that a signature of very many sets is spread over tasks.
-    in_order = rows.repartitionByRange(tasks, "signature", "set_key").sortWithinPartitions("signature", "set_key")
-    shared = materialize(in_order.mapInArrow(_shared_signatures, "signature bigint, set_key bigint"), "signatures")
-    named = shared.distinct().join(nodes.drop("digest"), "set_key").drop("set_key")
-    return _open_groups(named.withColumn("component", F.col("node")))
-
-
-def _open_groups(rows: DataFrame) -> DataFrame:
-    """The rows of signatures whose nodes are not all in one component yet."""
-    several = rows.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return materialize(rows.join(several.select("signature"), "signature"), "open-groups")
-
-
-def _likely_pairs(groups: DataFrame, others: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct pairs (a, b) of nodes with a signature in common that are still apart and may be linked."""
-    others = others.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "sketch")])
-    likely = similarity.may_be_linked(*map(F.col, ("n", "sketch", "other_n", "other_sketch")))
-    apart = groups.join(others, "signature").where((F.col("component") != F.col("other_component")) & likely)
-    return apart.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) whose whole sets are linked."""
-    pairs = materialize(pairs, "pairs")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")), side)
-    linked = F.udf(similarity.linked, "boolean", useArrow=False)
-    return materialize(pairs.where(linked("of_a", "of_b")).select("a", "b"), "links")
-
-
-def _links(groups: DataFrame, hashes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (a, b) that connect every two nodes that any links connect.
-
-    First one node of every signature, the one that shares most signatures, is compared
-    with the others. That joins most groups of near copies, whose members then need no
-    comparison with one another: a link within a component adds nothing. Then every two
-    nodes that share a signature and are still apart are compared.
-    """
-    shares = groups.groupBy("node").agg(F.count("*").alias("shares"))
-    top = F.max(F.struct("shares", "node", "component", "n", "sketch")).alias("top")
-    hubs = groups.join(shares, "node").groupBy("signature").agg(top).select("signature", "top.*")
-    links = _compared(_likely_pairs(groups, hubs, similarity), hashes, similarity)
-    joined = groups.drop("component").join(components(links), "node", "left")
-    apart = _open_groups(joined.withColumn("component", F.coalesce("component", "node")))
-    return links.union(_compared(_likely_pairs(apart, apart, similarity), hashes, similarity))
+        shared, union = share_of_union(a, b)
+        return 100 * shared >= self.percent * union
 
 
 def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
@@ -204,26 +140,33 @@ def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
 
     similarity = Similarity(percent)
 
-    def described(text: str | None) -> tuple[int, bytes | None, int | None, list[int], list[int]]:
+    def described(text: str | None) -> tuple[int, bytes | None, int | None, list[int]]:
         hashes = shingles(text, size)
         if not len(hashes):
-            return 0, None, None, [], []
-        digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        key = int.from_bytes(digest[:8], "little", signed=True)
-        return len(hashes), digest, key, sketch(hashes).tolist(), similarity.signatures(hashes).tolist()
+            return 0, None, None, []
+        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), _set_key(hashes), sketch(hashes).tolist()
+
+    def signed(text: str | None) -> tuple[int, list[int]]:
+        hashes = shingles(text, size)
+        return _set_key(hashes), similarity.signatures(hashes).tolist()
 
-    found = F.udf(described, "struct<n:bigint,digest:binary,set_key:bigint,sketch:array<bigint>,signatures:array<bigint>>", useArrow=False)
-    sets = materialize(docs.select("doc_id", found("text").alias("set")).select("doc_id", "set.*"), "shingle-sets")
+    found = F.udf(described, "struct<n:bigint,digest:binary,set_key:bigint,sketch:array<bigint>>", useArrow=False)("text")
+    sets = materialize(docs.select("doc_id", found.alias("set")).select("doc_id", "set.*"), "shingle-sets")
     nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "set_key", "n", "sketch")
     nodes = materialize(nodes.agg(F.min("doc_id").alias("node")), "shingle-nodes")
-    groups = _candidates(sets, nodes)
-
-    hashed = F.udf(lambda text: shingles(text, size).tobytes(), "binary", useArrow=False)("text")
-    needed = groups.select(F.col("node").alias("doc_id")).distinct()
-    hashes = docs.select("doc_id", "text").join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("hashes"))
-    hashes = materialize(hashes, "shingle-hashes")
-
-    linked = components(_links(groups, hashes, similarity))
+    # There are many signatures, about one for every second word. They go into the shuffle unstored, under the
+    # key of their set, so that copies of a set count once.
+    signatures = F.udf(signed, "struct<node:bigint,buckets:array<bigint>>", useArrow=False)("text").alias("set")
+    rows = shared_buckets(docs.where("doc_id IS NOT NULL").select(signatures).select(F.explode("set.buckets").alias("bucket"), "set.node"))
+    rows = rows.join(nodes.select(F.col("set_key").alias("key"), F.col("node").alias("first")), F.col("node") == F.col("key"))
+    linked = connected(
+        rows.select("bucket", F.col("first").alias("node")),
+        nodes.select("node", "n", "sketch"),
+        docs.select("doc_id", "text"),
+        similarity.may_be_linked,
+        lambda text: shingles(text, size).tobytes(),
+        similarity.linked,
+    )
     ends = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return sets.join(ends, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
