@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.content_sort import find_copies
+from stockyard.llm.content_sort import find_copies, one_space
 from stockyard.llm.packing import pack, token_pieces
 from stockyard.llm.personal_data import find_personal_data, mask
 from stockyard.llm.quality_model import quality_score, train_quality_model
@@ -19,6 +19,9 @@ from stockyard.llm.similar_documents import find_similar
 from stockyard.session import materialize
 from stockyard.sources.tables import read_table
 
+#: The column that names a row by its id and text while copies are dropped.
+ROW = "_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones, scores as good."""
@@ -26,20 +29,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(quality_score(model) >= GOOD_QUALITY)
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a chosen doc_id, one of each; rows without an id stay."""
-    named = docs.where("doc_id IS NOT NULL").join(chosen.select("doc_id"), "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id IS NULL"))
-
-
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text, that with the smallest id."""
-    return _only(docs, find_copies(docs).where("kept"))
+    """One row of each text, that with the smallest id; without an id, if no copy has one."""
+    kept = find_copies(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias(ROW))
+    rows = docs.withColumn(ROW, F.struct("doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256")))
+    # A row can be repeated, id included.
+    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by four fifths of their five-word shingles."""
-    return _only(docs, find_similar(docs, percent=80, size=5).where("doc_id = component_id"))
+    """One document of each group linked by four fifths of their five-word shingles.
+
+    A document whose id has several texts stays if one of them does; rows without an id stay.
+    """
+    found = find_similar(docs, percent=80, size=5).groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("goes"))
+    return docs.join(found.where("goes"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,8 +56,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of 1,024 tokens: every document's pieces with their ids and places."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(token_pieces(docs, ranks, END_OF_DOCUMENT))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack(token_pieces(docs, vocabulary, END_OF_DOCUMENT))
 
 
 STAGES = [
