@@ -4,8 +4,8 @@
     spark-submit stockyard/__main__.py <job> --tables <folder> --out <folder>
 
 Jobs: validate, curate, stock-report, industry-report, text-files, ladder, feed,
-raw-files, classify, refresh, project. Tables are read as ``<folder>/<name>.parquet``; raw-files and project
-read ``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Each run publishes a new
+raw-files, classify, complete, scaling, refresh, project. Tables are read as
+``<folder>/<name>.parquet``; raw-files and project read ``<folder>/prices*.csv`` and ``<folder>/listings*.csv``. Each run publishes a new
 version under ``--out`` and prints its path. refresh merges the feed into the stored history
 and brings both reports up to date; project goes from raw files to both reports, and
 continues a run that stopped when it is given the same ``--run``. The feed job keeps its state and
@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from stockyard.operators import sampling
 from stockyard.operators.validation import curate_quotes
-from stockyard.plans import jobs, project_run, quote_history
+from stockyard.plans import jobs, project_run, quote_history, replica_queries
 from stockyard.sources import lines as L
 from stockyard.sources import versions
 from stockyard.sources.tables import read_listings, read_quotes
@@ -41,6 +41,8 @@ def main(argv=None) -> None:
             "feed",
             "raw-files",
             "classify",
+            "complete",
+            "scaling",
             "refresh",
             "project",
         ],
@@ -67,6 +69,11 @@ def main(argv=None) -> None:
         print(jobs.text_files_job(spark, args.tables, args.out))
     elif args.job == "classify":
         print(jobs.classify_job(spark, args.tables, args.out))
+    elif args.job == "complete":
+        print(jobs.complete_listings_job(spark, args.tables, args.out))
+    elif args.job == "scaling":
+        replica_queries.measure_scaling(spark, args.tables, args.out)
+        print(versions.latest(spark, args.out))
     elif args.job == "refresh":
         quote_history.refresh(spark, args.tables, args.out)
         print(args.out)

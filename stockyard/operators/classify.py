@@ -28,6 +28,9 @@ from stockyard.session import materialize
 PAIR = ["sector", "industry"]
 FOLDS = 5
 SCORE_DIGITS = 9
+#: A word seen with so few listings that it may be there by chance counts for less: votes are shares of
+#: the listings holding the word and this many more.
+DOUBT = 2
 PREDICTION_COLUMNS = ["ticker", "name", "sector", "industry", "score", "known_words"]
 
 
@@ -105,6 +108,43 @@ def classify_missing(listings: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return predict(fit_votes(training), majority_pair(training), unclassified, max_rows).select(*PREDICTION_COLUMNS)
 
 
+def complete_listings(listings: DataFrame, register: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Distinct listings with a missing sector or industry filled in from registered company names.
+
+    ``register`` (ticker, registered_name) may name a ticker several times. What a listing
+    has stays as it is; what it lacks comes from the pair of sector and industry that the words
+    of its names speak for most, among the pairs of classified listings that agree with the part
+    it has. Without a telling word that is the most common such pair. Listings without a
+    registered name, or without such a pair, stay as they are; ``filled`` tells which changed.
+    """
+    chosen = distinct_listings(listings)
+    names = register.where(F.trim("registered_name") != "").select("ticker", F.col("registered_name").alias("name"))
+    named = names.select("ticker").distinct()
+    words = materialize(name_words(names).distinct(), "register-words")
+    examples = chosen.where("sector IS NOT NULL AND industry IS NOT NULL").join(named, "ticker", "left_semi")
+    lacking = chosen.where("sector IS NULL OR industry IS NULL").join(named, "ticker", "left_semi")
+    lacking = lacking.select("ticker", *[F.col(c).alias(f"own_{c}") for c in PAIR])
+
+    together = words.join(examples, "ticker").groupBy("word", *PAIR).agg(F.count("*").alias("n"))
+    votes = together.select("word", *PAIR, (F.col("n") / (F.sum("n").over(Window.partitionBy("word")) + DOUBT)).alias("vote"))
+    votes = materialize(votes, "register-votes")
+    table = F.broadcast(votes) if has_at_most(votes, max_rows) else votes
+    agrees = [F.coalesce(F.col(f"own_{c}") == F.col(c), F.lit(True)) for c in PAIR]
+    scores = words.join(lacking, "ticker").join(table, "word").where(agrees[0] & agrees[1]).groupBy("ticker", *PAIR).agg(F.sum("vote").alias("votes"))
+    best = scores.groupBy("ticker").agg(F.min(F.struct(-F.round("votes", SCORE_DIGITS), *PAIR)).alias("best"))
+
+    # The most common pair of each sector, of each industry and of all.
+    pairs = examples.groupBy(*PAIR).agg(F.count("*").alias("n")).withColumn("pair", F.struct(-F.col("n"), *PAIR))
+    common = pairs.groupingSets([["sector"], ["industry"], []], *PAIR).agg(F.min("pair").alias("common"))
+    common = common.select("common", *[F.col(c).alias(f"of_{c}") for c in PAIR])
+    same = [F.col(f"own_{c}").eqNullSafe(F.col(f"of_{c}")) for c in PAIR]
+    found = lacking.join(common, same[0] & same[1], "left").join(best, "ticker", "left")
+    found = found.select("ticker", *[F.coalesce(f"best.{c}", f"common.{c}").alias(f"new_{c}") for c in PAIR])
+    return chosen.join(found, "ticker", "left").select(
+        "ticker", "exchange", "name", *[F.coalesce(c, f"new_{c}").alias(c) for c in PAIR], F.col("new_sector").isNotNull().alias("filled")
+    )
+
+
 def fold_of(ticker) -> F.Column:
     """The cross-validation fold of a ticker, fixed by its text alone."""
     return F.pmod(F.xxhash64(F.lit("fold"), ticker), F.lit(FOLDS))

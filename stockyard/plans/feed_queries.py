@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import feed
+from stockyard.operators import feed, feed_review
 from stockyard.operators.reports import stock_report_for_curated
 from stockyard.operators.validation import curate_quotes
 from stockyard.sources.tables import read_listings, read_quote_feed, read_quotes
@@ -34,3 +34,15 @@ def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per trading date: valid messages, largest arrival lag, late messages."""
     return feed.arrival_lag(_accepted(spark, folder))
+
+
+def feed_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What a merge of the feed would change: quotes missing on either side, and those that differ."""
+    history = curate_quotes(read_quotes(spark, folder), read_listings(spark, folder))
+    return feed_review.audit_history(history, _accepted(spark, folder))
+
+
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How far late and corrected messages changed each stock's yearly figures."""
+    history = curate_quotes(read_quotes(spark, folder), read_listings(spark, folder))
+    return feed_review.restatements(history, _accepted(spark, folder))

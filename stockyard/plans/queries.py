@@ -9,7 +9,7 @@ returns a lazy DataFrame. Jobs that store their result live in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import approx, classify, industry, listings as lst, market, quality, reports, risk, validation, yearly
+from stockyard.operators import approx, calendar, classify, industry, listings as lst, market, quality, reports, risk, trends, validation, yearly
 from stockyard.sources.tables import read_listings, read_quotes
 
 
@@ -154,6 +154,16 @@ def yearly_top_gainers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.yearly_top_gainers(*_inputs(spark, folder))
 
 
+def growth_momentum_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether last year's winners keep winning: ten groups of stocks by last year's change."""
+    return trends.growth_momentum(yearly_pct_change(spark, folder))
+
+
+def shared_trend_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Stocks that moved alike, in whole percent, for three years in a row."""
+    return trends.shared_trends(stock_yearly_report(spark, folder))
+
+
 # Industry report ------------------------------------------------------------------------
 
 
@@ -213,6 +223,12 @@ def stock_vs_industry_report(spark: SparkSession, folder: str) -> DataFrame:
     return market.stock_vs_industry(_members(spark, folder))
 
 
+def industry_daily_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily price index of every industry, starting at 100."""
+    quotes, listings = _inputs(spark, folder)
+    return calendar.industry_index(validation.dated_quotes(quotes), lst.classified_listings(listings))
+
+
 # Data quality -----------------------------------------------------------------------------
 
 
@@ -236,6 +252,11 @@ def duplicate_quote_dates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_quote_dates(*_inputs(spark, folder))
 
 
+def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in a stock's quotes: trading days without one although it was quoted before and after."""
+    return calendar.missing_trading_days(curate_quotes(spark, folder))
+
+
 def approx_distinct_tickers_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct quoted tickers per year."""
     return approx.approx_distinct_tickers_per_year(*_inputs(spark, folder))

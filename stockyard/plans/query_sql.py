@@ -386,6 +386,74 @@ SELECT ticker, year, count(*) AS n_days,
        max(100.0 * (high - close) / high) AS max_drawdown
 FROM moves GROUP BY ticker, year"""
 
+GROWTH_MOMENTUM_REPORT = _BASE + r""",
+pairs AS (
+    SELECT n.year, n.ticker, b.perc_dif AS before, n.perc_dif AS after
+    FROM summary n JOIN summary b ON b.ticker = n.ticker AND b.year = n.year - 1
+    WHERE isfinite(n.perc_dif) AND isfinite(b.perc_dif)
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY year ORDER BY before, ticker) - 1 AS p, count(*) OVER (PARTITION BY year) AS n
+    FROM pairs
+)
+SELECT year, CAST(1 + 10 * p // n AS INTEGER) AS tenth, count(*) AS n_stocks, avg(before) AS mean_before, avg(after) AS mean_after
+FROM numbered GROUP BY ALL"""
+
+SHARED_TREND_GROUPS = _BASE + r""",
+trends AS (SELECT ticker, year, round(perc_dif) AS change FROM summary WHERE isfinite(perc_dif)),
+stretches AS (
+    SELECT a.year AS first_year, a.change AS change_1, b.change AS change_2, c.change AS change_3, a.ticker,
+           count(*) OVER (PARTITION BY a.year, a.change, b.change, c.change) AS n_stocks
+    FROM trends a JOIN trends b ON b.ticker = a.ticker AND b.year = a.year + 1
+    JOIN trends c ON c.ticker = a.ticker AND c.year = a.year + 2
+)
+SELECT first_year, change_1, change_2, change_3, ticker, name, n_stocks
+FROM stretches JOIN picked USING (ticker) WHERE n_stocks > 1"""
+
+MISSING_TRADING_DAYS = "WITH " + ",".join([_DATED, _COUNTED]) + r""",
+days AS (SELECT DISTINCT ticker, date FROM counted),
+spans AS (SELECT ticker, min(date) AS first, max(date) AS last FROM days GROUP BY ticker),
+dates AS (SELECT date, count(*) AS quoted FROM days GROUP BY date),
+trading AS (
+    SELECT date, row_number() OVER (ORDER BY date) AS number FROM dates d
+    WHERE 2 * quoted >= (SELECT count(*) FROM spans WHERE d.date BETWEEN first AND last)
+),
+missed AS (
+    SELECT s.ticker, t.date, t.number - row_number() OVER (PARTITION BY s.ticker ORDER BY t.date) AS run
+    FROM spans s JOIN trading t ON t.date BETWEEN s.first AND s.last ANTI JOIN days d ON d.ticker = s.ticker AND d.date = t.date
+)
+SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, count(*) AS n_days FROM missed GROUP BY ticker, run"""
+
+INDUSTRY_DAILY_INDEX = "WITH " + ",".join([_DATED, _COUNTED, _PICKED]) + r""",
+closes AS (
+    SELECT ticker, date, min(close) AS close FROM counted
+    WHERE close > 0 AND close < 'infinity'::DOUBLE GROUP BY ticker, date
+),
+moves AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS before FROM closes),
+steps AS (
+    SELECT industry, sector, date, count(*) AS n_stocks,
+           coalesce(sum(close) FILTER (before IS NOT NULL) / sum(before), 1) AS step
+    FROM moves JOIN picked USING (ticker) WHERE industry IS NOT NULL AND sector IS NOT NULL GROUP BY ALL
+)
+SELECT industry, sector, date, n_stocks,
+       100 * product(step) OVER (PARTITION BY industry, sector ORDER BY date) AS index_level
+FROM steps"""
+
+FEED_HISTORY_AUDIT = "WITH " + ",".join([_DATED, _COUNTED, _FEED]) + r""",
+feed AS (
+    SELECT ticker, date, volume, CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(close) THEN close END AS close,
+           CASE WHEN NOT isnan(low) THEN low END AS low, CASE WHEN NOT isnan(high) THEN high END AS high
+    FROM finals
+),
+stored AS (SELECT * FROM counted WHERE date IN (SELECT date FROM feed))
+SELECT ticker, date,
+       CASE WHEN count(h.ticker) = 0 THEN 'feed_only' WHEN count(f.ticker) = 0 THEN 'history_only'
+            WHEN bool_and(h.open IS NOT DISTINCT FROM f.open AND h.close IS NOT DISTINCT FROM f.close AND h.low IS NOT DISTINCT FROM f.low
+                          AND h.high IS NOT DISTINCT FROM f.high AND h.volume IS NOT DISTINCT FROM f.volume) THEN 'equal'
+            ELSE 'different' END AS status,
+       count(h.ticker) AS history_rows, min(h.close) AS history_close, min(f.close) AS feed_close
+FROM stored h FULL JOIN feed f USING (ticker, date) GROUP BY ticker, date"""
+
 # The name classifier: word votes learned from the classified listings, the best vote sum per
 # unclassified listing, the most common pair for names without a known word.
 MISSING_CLASSIFICATION_MODEL = "WITH " + _PICKED + r""",

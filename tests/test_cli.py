@@ -62,3 +62,18 @@ def test_classify_command_publishes_predictions_and_accuracy(spark):
     assert_same_rows(spark.read.parquet(f"{path}/predictions"), expected.columns, expected.collect())
     score = Q.classification_accuracy(spark, folder)
     assert_same_rows(spark.read.parquet(f"{path}/accuracy"), score.columns, score.collect())
+
+
+def test_complete_command_publishes_listings_and_a_report_that_covers_them(spark):
+    from stockyard.sources import versions
+
+    folder = os.path.join(data_root(), "sf0.01")
+    location = fresh_dir(spark, "cli-complete")
+    path = _run(["complete", "--tables", folder, "--out", location])
+    assert path == versions.latest(spark, location)
+    listings, report = spark.read.parquet(f"{path}/listings"), spark.read.parquet(f"{path}/industry_report")
+    plain = Q.distinct_listings(spark, folder)
+    assert listings.where("filled").count() > 0
+    assert listings.where("NOT filled").drop("filled").exceptAll(plain.select(listings.columns[:-1])).count() == 0
+    groups = Q.industry_yearly_report(spark, folder).select("industry", "sector", "year")
+    assert groups.exceptAll(report.select(*groups.columns)).count() == 0

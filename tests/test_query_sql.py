@@ -42,6 +42,11 @@ CASES = {
     "stock_vs_industry_report": (Q.stock_vs_industry_report, R.STOCK_VS_INDUSTRY_REPORT),
     "stock_history_report": (Q.stock_history_report, R.STOCK_HISTORY_REPORT),
     "yearly_risk_report": (Q.yearly_risk_report, R.YEARLY_RISK_REPORT),
+    "growth_momentum_report": (Q.growth_momentum_report, R.GROWTH_MOMENTUM_REPORT),
+    "shared_trend_groups": (Q.shared_trend_groups, R.SHARED_TREND_GROUPS),
+    "missing_trading_days": (Q.missing_trading_days, R.MISSING_TRADING_DAYS),
+    "industry_daily_index": (Q.industry_daily_index, R.INDUSTRY_DAILY_INDEX),
+    "feed_history_audit": (FQ.feed_history_audit, R.FEED_HISTORY_AUDIT),
     "unknown_ticker_quotes": (Q.unknown_ticker_quotes, R.UNKNOWN_TICKER_QUOTES),
     "rejected_quote_summary": (Q.rejected_quote_summary, R.REJECTED_QUOTE_SUMMARY),
     "listings_without_quotes": (Q.listings_without_quotes, R.LISTINGS_WITHOUT_QUOTES),
