@@ -16,7 +16,7 @@ from stockyard.llm.personal_data import find_personal_data, mask
 from stockyard.llm.quality_model import quality_score, train_quality_model
 from stockyard.llm.queries import END_OF_DOCUMENT, GOOD_QUALITY
 from stockyard.llm.similar_documents import find_similar
-from stockyard.session import materialize
+from stockyard.session import broadcast_ids, materialize
 from stockyard.sources.tables import read_table
 
 #: The column that names a row by its id and text while copies are dropped.
@@ -31,10 +31,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each text, that with the smallest id; without an id, if no copy has one."""
-    kept = find_copies(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias(ROW))
-    rows = docs.withColumn(ROW, F.struct("doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256")))
+    found = find_copies(docs)
+    # Most ids have no row that goes, so their rows stay without being moved.
+    some_go = broadcast_ids(found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct())
+    whole = docs.where("doc_id IS NOT NULL").join(some_go, "doc_id", "left_anti").select(docs.columns)
+    others = docs.join(some_go, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL"))
+    kept = found.where("kept").select(F.struct("doc_id", "text_sha256").alias(ROW))
+    rows = others.withColumn(ROW, F.struct("doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256")))
     # A row can be repeated, id included.
-    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
+    return whole.union(rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +48,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     A document whose id has several texts stays if one of them does; rows without an id stay.
     """
     found = find_similar(docs, percent=80, size=5).groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("goes"))
-    return docs.join(found.where("goes"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_ids(found.where("goes").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

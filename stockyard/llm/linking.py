@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
-from stockyard.session import materialize, release_shuffles
+from stockyard.session import broadcast_ids, materialize, release_shuffles
 
 #: Every two documents of a bucket are looked at once there are at most so many pairs for each row, or after so many rounds.
 PAIRS_PER_ROW, ROUNDS = 64, 3
@@ -86,7 +86,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, whole_set: Callable, linked: C
     """The pairs (a, b) of documents whose whole sets are linked."""
     pairs = materialize(pairs, "pairs")
     release_shuffles(docs.sparkSession)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = broadcast_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     hashed = F.udf(whole_set, "binary", useArrow=False)("text")
     sets = materialize(docs.join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("hashes")), "whole-sets")
     for side in ("a", "b"):
