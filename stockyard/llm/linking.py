@@ -82,16 +82,57 @@ def _likely_pairs(rows: DataFrame, may_be_linked: Callable) -> DataFrame:
     return apart.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, whole_set: Callable, linked: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs (a, b) of documents whose whole sets are linked."""
+def outline(hashes: np.ndarray) -> bytes:
+    """The size of a set, and for each class of hashes one bit: whether the class holds an odd number of them.
+
+    There are four to eight classes for each hash, so an outline takes an eighth of its set at most.
+    """
+    classes = 1 << max(6, (4 * len(hashes) - 1).bit_length())
+    held, times = np.unique(hashes & np.uint64(classes - 1), return_counts=True)
+    odd = np.zeros(classes, bool)
+    odd[held[times % 2 == 1]] = True
+    return len(hashes).to_bytes(8, "little") + np.packbits(odd).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> tuple[int, int]:
+    """Hashes that only one of two outlined sets has, at least, and the sum of the sets' sizes.
+
+    A hash that only one set has changes one bit. The longer outline is folded to the shorter one's classes.
+    """
+    one, other = sorted((np.frombuffer(x, np.uint8, offset=8) for x in (a, b)), key=len)
+    folded = np.bitwise_xor.reduce(other.reshape(-1, len(one)), 0)
+    return int(np.bitwise_count(one ^ folded).sum()), sum(int.from_bytes(x[:8], "little") for x in (a, b))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, whole_set: Callable, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents whose whole sets share at least ``percent`` of their union.
+
+    Whole sets are large, so only those of pairs that the sets' outlines allow are brought together.
+    """
+
+    def described(text: str | None) -> tuple[bytes, bytes]:
+        hashes = whole_set(text)
+        return hashes.tobytes(), outline(hashes)
+
+    def may_be_linked(a: bytes, b: bytes) -> bool:
+        differing, total = least_difference(a, b)
+        return (100 + percent) * differing <= (100 - percent) * total
+
+    def linked(a: bytes, b: bytes) -> bool:
+        shared, union = share_of_union(a, b)
+        return 100 * shared >= percent * union
+
     pairs = materialize(pairs, "pairs")
     release_shuffles(docs.sparkSession)
     needed = broadcast_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    hashed = F.udf(whole_set, "binary", useArrow=False)("text")
-    sets = materialize(docs.join(needed, "doc_id").select(F.col("doc_id").alias("node"), hashed.alias("hashes")), "whole-sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")), side)
-    return materialize(pairs.where(F.udf(linked, "boolean", useArrow=False)("of_a", "of_b")).select("a", "b"), "links")
+    found = F.udf(described, "struct<hashes:binary,outline:binary>", useArrow=False)("text").alias("set")
+    sets = materialize(docs.join(needed, "doc_id").select(F.col("doc_id").alias("node"), found).select("node", "set.*"), "whole-sets")
+    for column, accepts in (("outline", may_be_linked), ("hashes", linked)):
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col(column).alias(f"of_{side}")), side)
+        accepted = pairs.where(F.udf(accepts, "boolean", useArrow=False)("of_a", "of_b"))
+        pairs = materialize(accepted.select("a", "b").distinct(), "links")
+    return pairs
 
 
 def connected(
@@ -99,13 +140,13 @@ def connected(
     sketches: DataFrame,
     docs: DataFrame,
     may_be_linked: Callable[[Column, Column, Column, Column], Column],
-    whole_set: Callable[[str | None], bytes],
-    linked: Callable[[bytes, bytes], bool],
+    whole_set: Callable[[str | None], np.ndarray],
+    percent: int,
 ) -> DataFrame:
     """``node`` and ``component``, the smallest node that links reach, for every linked node of ``rows`` (bucket, node).
 
-    Two nodes are linked when they share a bucket and ``linked`` accepts the whole sets that
-    ``whole_set`` makes of their texts in ``docs`` (doc_id, text). ``sketches`` (node, n,
+    Two nodes are linked when they share a bucket and the whole sets of hashes that ``whole_set``
+    makes of their texts in ``docs`` (doc_id, text) share ``percent`` of their union. ``sketches`` (node, n,
     sketch) rule most other pairs out: ``may_be_linked`` takes size and sketch of both, or the
     sketches' first words.
     No link between two components is missed.
@@ -130,7 +171,7 @@ def connected(
             pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct("n", "sketch").alias(f"of_{side}")), side)
         likely = may_be_linked(*[F.col(c) for c in ("of_a.n", "of_a.sketch", "of_b.n", "of_b.sketch")])
         pairs = pairs.where(likely).select("a", "b")
-        links = _confirmed(pairs, docs, whole_set, linked)
+        links = _confirmed(pairs, docs, whole_set, percent)
         found = links if found is None else found.union(links)
         if last:
             break

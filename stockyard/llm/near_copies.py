@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.linking import connected, share_of_union, shared_buckets
+from stockyard.llm.linking import connected, shared_buckets
 from stockyard.llm.similar_documents import shingles
 from stockyard.session import materialize
 
@@ -82,10 +82,6 @@ def find_near_copies(docs: DataFrame, percent: int = 80, size: int = 4) -> DataF
             return 0, None, [], []
         return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), *describe(hashes)
 
-    def linked(a: bytes, b: bytes) -> bool:
-        shared, union = share_of_union(a, b)
-        return 100 * shared >= percent * union
-
     def may_be_linked(n: Column, sketch: Column, other_n: Column, other_sketch: Column) -> Column:
         near = 100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)
         changed = [sketch[i].bitwiseXOR(other_sketch[i]) for i in range(SKETCH)]
@@ -99,7 +95,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, size: int = 4) -> DataF
     nodes = materialize(nodes.select("digest", F.col("first.doc_id").alias("node"), "first.n", "first.sketch", "first.bands"), "distinct-sets")
     rows = shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node"))
     sketches = nodes.select("node", "n", "sketch")
-    groups = connected(rows, sketches, docs.select("doc_id", "text"), may_be_linked, lambda text: shingles(text, size).tobytes(), linked)
+    groups = connected(rows, sketches, docs.select("doc_id", "text"), may_be_linked, lambda text: shingles(text, size), percent)
     ends = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sets.join(ends, "digest", "left").select(

@@ -164,8 +164,8 @@ def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
         nodes.select("node", "n", "sketch"),
         docs.select("doc_id", "text"),
         similarity.may_be_linked,
-        lambda text: shingles(text, size).tobytes(),
-        similarity.linked,
+        lambda text: shingles(text, size),
+        percent,
     )
     ends = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return sets.join(ends, "digest", "left").select(

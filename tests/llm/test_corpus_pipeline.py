@@ -1,8 +1,10 @@
 """Which documents the corpus pipeline drops as copies, and that the others stay where they are."""
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import drop_copies, drop_similar
+from stockyard.llm.linking import least_difference, outline
 
 DOCUMENTS = "doc_id long, text string"
 LONG = " ".join(f"w{i}" for i in range(60))
@@ -30,3 +32,14 @@ def test_documents_are_not_shuffled_to_drop_similar_ones(spark, no_small_tables,
     left.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, LONG), (3, "alone"), (None, LONG)], key=str)
+
+
+def test_outlines_tell_long_sets_apart_and_never_overstate():
+    draw = np.random.Generator(np.random.PCG64(3))
+    hashes = np.unique(draw.integers(0, 1 << 64, 9000, np.uint64))
+    for a, b in ((0, 0), (0, 1), (0, 900), (500, 3000), (4000, 5500), (9000, 9000)):
+        one, other = hashes[a:], hashes[b:]
+        differing, total = least_difference(outline(one), outline(other))
+        assert total == len(one) + len(other)
+        assert (b - a) / 2 <= differing <= b - a
+    assert len(outline(hashes)) <= hashes.nbytes / 8 + 8
