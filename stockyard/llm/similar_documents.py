@@ -1,28 +1,21 @@
-"""Links documents whose sets of word shingles are similar, by PartEnum signatures.
+"""Links documents whose sets of word shingles are similar, by a join on their rarest shingles.
 
-Two linked sets of nearly one size differ in few shingles. The domain of shingles is cut
-into so many parts that some of them must be the same in both sets, and a set's signatures
-enumerate subsets of parts. Similar sets therefore share a signature, whatever they
-contain, and only sets that share one are compared in full.
+Linked sets differ in few shingles, so they have at least one of their rarest in common,
+whatever they contain. Only sets that share one are compared in full.
 """
 
-import functools
-from itertools import combinations
-
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.linking import connected, share_of_union, shared_buckets
+from stockyard.llm.rare_shingles import commonness, rarest
 from stockyard.session import materialize
 
-#: Parts in a block, and how many of a block's parts may differ.
-BLOCK_PARTS, MAY_DIFFER = 2, 1
-#: One block in so many is added, so that the least telling signatures can be left out.
-SPARE = 4
 #: 64-bit words of a sketch, which rules out most pairs where they are joined.
 SKETCH = 16
+DESCRIBED = "struct<n:bigint,digest:binary,set_key:bigint,sketch:array<bigint>,signatures:array<bigint>>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -66,54 +59,15 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-@functools.lru_cache(4096)
-def _part_begins(parts: int) -> np.ndarray:
-    """Where each of ``parts`` equal ranges of 64-bit numbers begins."""
-    return np.array([(part << 64) // parts for part in range(parts)], np.uint64)
-
-
 class Similarity:
     """Sets are linked when they share at least ``percent`` of their union."""
 
-    def __init__(self, percent: int):
-        self.percent = percent
-
-    def bands(self, n: int) -> tuple[tuple[int, int], ...]:
-        """(number, largest size) of the size band of a set of ``n``, and of the next band.
-
-        A band spans the sizes that can be linked to its smallest, so linked sets
-        have a band in common.
-        """
-        number, last = 0, 0
-        while True:
-            number, last = number + 1, (last + 1) * 100 // self.percent
-            if n <= last:
-                return (number, last), (number + 1, (last + 1) * 100 // self.percent)
+    def __init__(self, percent: int, common: np.ndarray | None = None):
+        self.percent, self.common = percent, common
 
     def signatures(self, hashes: np.ndarray) -> np.ndarray:
-        """Signatures of a set; linked sets that aren't equal have one in common."""
-        found = [np.zeros(0, np.uint64)]
-        before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
-        for number, largest in self.bands(len(hashes)) if len(hashes) else ():
-            differences = 2 * largest * (100 - self.percent) // (100 + self.percent)
-            if not differences:
-                continue  # only equal sets are linked
-            blocks = differences // (MAY_DIFFER + 1) + 1
-            spare = 1 + blocks // SPARE
-            blocks += spare
-            # The parts are equal ranges of hashes; a part stands for its hashes by their sum.
-            ends = np.append(np.searchsorted(hashes, _part_begins(blocks * BLOCK_PARTS)), len(hashes))
-            sums = (before[ends[1:]] - before[ends[:-1]]).reshape(blocks, BLOCK_PARTS)
-            sizes = np.diff(ends).reshape(blocks, BLOCK_PARTS)
-            same = [list(subset) for subset in combinations(range(BLOCK_PARTS), BLOCK_PARTS - MAY_DIFFER)]
-            names = np.arange(blocks * len(same), dtype=np.uint64) + np.uint64(number << 32)
-            signatures = _mixed(_mixed(names) + np.concatenate([sums[:, subset].sum(1) for subset in same]))
-            # Signatures of few shingles are shared by many unlike sets. In linked sets more than `spare`
-            # blocks agree, so a set can leave out its smallest subsets as long as they lie in `spare` blocks.
-            filled = np.array([sizes[:, subset].sum(1) for subset in same])
-            least = np.sort(filled.min(0))[spare]
-            found.append(signatures[filled.ravel() >= least])
-        return np.concatenate(found).view(np.int64)
+        """The rarest shingles of a set by ``common``; linked sets have one in common."""
+        return rarest(hashes, self.percent, self.common).view(np.int64)
 
     def may_be_linked(self, n: Column, bits: Column, other_n: Column, other_bits: Column) -> Column:
         """Whether sizes and sketches of two sets allow a link."""
@@ -138,26 +92,22 @@ def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
     unless an equal set has one. Rows that repeat a doc_id count as one document.
     """
 
-    similarity = Similarity(percent)
+    similarity = Similarity(percent, commonness(docs, lambda text: shingles(text, size)))
 
-    def described(text: str | None) -> tuple[int, bytes | None, int | None, list[int]]:
+    def described(text: str | None) -> tuple[int, bytes | None, int | None, list[int], list[int]]:
         hashes = shingles(text, size)
         if not len(hashes):
-            return 0, None, None, []
-        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), _set_key(hashes), sketch(hashes).tolist()
-
-    def signed(text: str | None) -> tuple[int, list[int]]:
-        hashes = shingles(text, size)
-        return _set_key(hashes), similarity.signatures(hashes).tolist()
+            return 0, None, None, [], []
+        signatures = similarity.signatures(hashes).tolist()
+        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), _set_key(hashes), sketch(hashes).tolist(), signatures
 
-    found = F.udf(described, "struct<n:bigint,digest:binary,set_key:bigint,sketch:array<bigint>>", useArrow=False)("text")
+    found = F.udf(described, DESCRIBED, useArrow=False)("text")
     sets = materialize(docs.select("doc_id", found.alias("set")).select("doc_id", "set.*"), "shingle-sets")
     nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "set_key", "n", "sketch")
     nodes = materialize(nodes.agg(F.min("doc_id").alias("node")), "shingle-nodes")
-    # There are many signatures, about one for every second word. They go into the shuffle unstored, under the
-    # key of their set, so that copies of a set count once.
-    signatures = F.udf(signed, "struct<node:bigint,buckets:array<bigint>>", useArrow=False)("text").alias("set")
-    rows = shared_buckets(docs.where("doc_id IS NOT NULL").select(signatures).select(F.explode("set.buckets").alias("bucket"), "set.node"))
+    # Signatures go by the key of their set, so that copies of a set count once.
+    signatures = sets.where("doc_id IS NOT NULL").select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("node"))
+    rows = shared_buckets(signatures)
     rows = rows.join(nodes.select(F.col("set_key").alias("key"), F.col("node").alias("first")), F.col("node") == F.col("key"))
     linked = connected(
         rows.select("bucket", F.col("first").alias("node")),
