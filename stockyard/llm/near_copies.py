@@ -2,8 +2,8 @@
 
 The share of hash functions whose minimum over two sets is the same estimates how similar
 the sets are. The minima are cut into bands; near copies agree in all minima of some band
-and so meet in a bucket. Pairs whose signatures differ too much are ruled out, and the rest
-are compared on their whole sets. Links are joined by alternating large and small stars.
+and so meet in a bucket. Those that meet another are told apart by their rarest shingles, pairs
+whose minima differ too much are ruled out, and the rest are compared on their whole sets. Links are joined by alternating large and small stars.
 """
 
 import functools
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.linking import connected, shared_buckets
+from stockyard.llm.rare_shingles import commonness, rarest
 from stockyard.llm.similar_documents import shingles
-from stockyard.session import materialize
+from stockyard.session import broadcast_ids, materialize
 
 #: Bands and the minima in each. Of pairs that are 80 % similar, one in 20 million shares no band.
 BANDS, ROWS = 32, 4
@@ -24,7 +25,7 @@ PIECE = 4096
 #: 64-bit words of a sketch, which holds two bits of every minimum.
 SKETCH = BANDS * ROWS // 32
 LOW_BITS = 0x5555555555555555
-DESCRIBED = "struct<n:bigint,digest:binary,sketch:array<bigint>,bands:array<bigint>>"
+DESCRIBED = "struct<n:bigint,digest:binary,sketch:array<bigint>,bands:array<bigint>,rare:array<bigint>>"
 
 
 @functools.cache
@@ -76,11 +77,14 @@ def find_near_copies(docs: DataFrame, percent: int = 80, size: int = 4) -> DataF
     left out. Every link that is reported is exact; below 80 percent more would be missed.
     """
 
-    def described(text: str | None) -> tuple[int, bytes | None, list[int], list[int]]:
+    common = commonness(docs, lambda text: shingles(text, size))
+
+    def described(text: str | None) -> tuple[int, bytes | None, list[int], list[int], list[int]]:
         hashes = shingles(text, size)
         if not len(hashes):
-            return 0, None, [], []
-        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), *describe(hashes)
+            return 0, None, [], [], []
+        rare = rarest(hashes, percent, common).view(np.int64).tolist()
+        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), *describe(hashes), rare
 
     def may_be_linked(n: Column, sketch: Column, other_n: Column, other_sketch: Column) -> Column:
         near = 100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)
@@ -90,10 +94,13 @@ def find_near_copies(docs: DataFrame, percent: int = 80, size: int = 4) -> DataF
 
     found = F.udf(described, DESCRIBED, useArrow=False)("text")
     sets = materialize(docs.select("doc_id", found.alias("set")).select("doc_id", "set.*"), "minima")
-    first = F.min(F.struct("doc_id", "n", "sketch", "bands")).alias("first")
+    first = F.min(F.struct("doc_id", "n", "sketch", "bands", "rare")).alias("first")
     nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(first)
-    nodes = materialize(nodes.select("digest", F.col("first.doc_id").alias("node"), "first.n", "first.sketch", "first.bands"), "distinct-sets")
-    rows = shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node"))
+    described_nodes = nodes.select("digest", F.col("first.doc_id").alias("node"), *[f"first.{c}" for c in ("n", "sketch", "bands", "rare")])
+    nodes = materialize(described_nodes, "distinct-sets")
+    # Many texts with a common passage can share a band, though few of them are near copies. Those that are share a rare shingle as well.
+    near = broadcast_ids(shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node")).select("node").distinct())
+    rows = shared_buckets(nodes.join(near, "node", "left_semi").select(F.explode("rare").alias("bucket"), "node"))
     sketches = nodes.select("node", "n", "sketch")
     groups = connected(rows, sketches, docs.select("doc_id", "text"), may_be_linked, lambda text: shingles(text, size), percent)
     ends = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))

@@ -6,9 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stockyard.llm import linking
 from stockyard.llm.merkle_manifest import build_manifest, folded_root, record_digest
 from stockyard.llm.near_copies import find_near_copies
 from stockyard.llm.periodic_runs import collapse, find_runs, word_runs
+from stockyard.session import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, root string, runs string, kept string"
 
@@ -110,3 +112,19 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark, empty):
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
     assert len(set(group)) < len(group)
     assert find_near_copies(empty).count() == 0
+
+
+def test_texts_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+
+    def counted(df, purpose):
+        written = materialize(df, purpose)
+        compared.extend([written.count()] * (purpose == "pairs"))
+        return written
+
+    monkeypatch.setattr(linking, "materialize", counted)
+    passage = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(25))) for i in range(80)]
+    found = find_near_copies(spark.createDataFrame([*rows, (80, rows[7][1] + " end")], "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i for i in range(80)} | {80: 7}
+    assert 0 < sum(compared) <= 81
