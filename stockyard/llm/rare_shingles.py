@@ -9,42 +9,36 @@ do: shingles are counted by class, in a table whose size doesn't depend on the d
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 #: Shingles are counted in so many classes, and the counts travel in blocks.
 CLASSES, BLOCK = 1 << 22, 1 << 16
-COUNTS = "block int, counts binary"
-
-
-def _counted(blocks: dict[int, np.ndarray], kind: type) -> pa.RecordBatch:
-    most = np.iinfo(kind).max
-    counts = [np.minimum(block, most).astype(kind).tobytes() for block in blocks.values()]
-    return pa.record_batch({"block": pa.array(blocks, pa.int32()), "counts": pa.array(counts, pa.binary())})
 
 
 def commonness(docs: DataFrame, whole_set: Callable[[str | None], np.ndarray]) -> np.ndarray:
     """For each class of hashes, eight times the logarithm of how many the sets of all texts in ``docs`` (text) hold."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(rows: Iterator[Row]) -> Iterator[tuple[int, bytes]]:
         counts = np.zeros(CLASSES, np.uint32)
-        for batch in batches:
-            for text in batch["text"]:
-                # A set can hold several hashes of one class; counting them once is near enough.
-                counts[whole_set(text.as_py()) % np.uint64(CLASSES)] += np.uint32(1)
-        yield _counted({i: block for i, block in enumerate(counts.reshape(-1, BLOCK)) if block.any()}, np.uint8)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = {}
-        for batch in batches:
-            for number, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                blocks.setdefault(number, np.zeros(BLOCK, np.uint64))
-                blocks[number] += np.frombuffer(counts.as_py(), np.uint8)
-        yield _counted(blocks, np.uint32)
+        for (text,) in rows:
+            # A set can hold several hashes of one class; counting them once is near enough.
+            counts[whole_set(text) % np.uint64(CLASSES)] += np.uint32(1)
+        for number, block in enumerate(counts.reshape(-1, BLOCK)):
+            if block.any():
+                yield number, np.minimum(block, 255).astype(np.uint8).tobytes()
+
+    def add(rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+        sums = {}
+        for number, counts in rows:
+            sums[number] = sums.get(number, np.uint64(0)) + np.frombuffer(counts, np.uint8)
+        for number, total in sums.items():
+            yield number, np.minimum(8 * np.log2(1.0 + total), 255).astype(np.uint8).tobytes()
 
     found = np.zeros((CLASSES // BLOCK, BLOCK), np.uint8)
-    for number, counts in docs.select("text").mapInArrow(count, COUNTS).repartition("block").mapInArrow(add, COUNTS).collect():
-        found[number] = np.minimum(8 * np.log2(1.0 + np.frombuffer(counts, np.uint32)), 255)
+    # Rows travel in small batches here, so that long texts take little memory.
+    counted = docs.select("text").rdd.mapPartitions(count)
+    for number, common in counted.partitionBy(CLASSES // BLOCK // 4).mapPartitions(add).collect():
+        found[number] = np.frombuffer(common, np.uint8)
     return found.ravel()
 
 
