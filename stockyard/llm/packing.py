@@ -17,12 +17,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "array<struct<start:bigint,length:bigint,token_ids:binary>>"
+#: The column that holds a piece's place until it is split in two.
+PLACE = "_place"
 
 
 #: The vocabularies' only special token, whose id follows the merged ones.
@@ -115,21 +116,22 @@ def pack(pieces: DataFrame, capacity: int = 1024, open_sequences: int = 8192) ->
 
     ``length`` must be from 1 to ``capacity``, else the job fails. Each batch of rows
     is placed from the longest piece to the shortest, which leaves the fewest gaps.
-    Columns already called sequence_id or offset are replaced.
+    Columns already called sequence_id or offset are replaced. Python gets only the lengths,
+    so the pieces themselves, which can hold all their ids, take no memory there.
     """
     pieces = pieces.drop("sequence_id", "offset")
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            lengths = batch.column("length").to_numpy()
+            lengths = batch.to_numpy()
             if len(lengths) and not 1 <= lengths.min() <= lengths.max() <= capacity:
                 raise ValueError(f"piece lengths must be from 1 to {capacity}")
             places = np.empty((len(lengths), 2), np.int64)
             for row in np.argsort(-lengths, kind="stable").tolist():
                 places[row] = sequences.place(int(lengths[row]))
-            columns = [*batch.columns, pa.array(places[:, 0]), pa.array(places[:, 1])]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "sequence_id", "offset"])
+            yield pa.StructArray.from_arrays([pa.array(places[:, 0]), pa.array(places[:, 1])], names=["sequence_id", "offset"])
 
-    schema = StructType([*pieces.schema.fields]).add("sequence_id", LongType()).add("offset", LongType())
-    return pieces.mapInArrow(placed, schema)
+    # Placing a piece again would put it elsewhere.
+    place = F.arrow_udf(placed, "struct<sequence_id:bigint,offset:bigint>").asNondeterministic()
+    return pieces.withColumn(PLACE, place("length")).select(*pieces.columns, f"{PLACE}.*")

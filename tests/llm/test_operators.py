@@ -140,6 +140,12 @@ def test_packed_sequences_have_no_gaps(docs, empty):
     assert pack(token_pieces(empty, os.path.join(VOCABULARIES, "byte_bpe_50k"), 2)).count() == 0
 
 
+def test_pieces_are_placed_by_their_lengths_alone(docs, capsys):
+    pack(token_pieces(docs, os.path.join(VOCABULARIES, "byte_bpe_50k"), 2)).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"ArrowEvalPython \[placed\([^,]*\blength\b[^,]*\)", plan) and "MapInArrow" not in plan
+
+
 def test_quality_model_separates_noise(spark, empty):
     rows = [(i, " ".join(WORDS[(i * k) % 22] for k in range(1, 40)) + ("!!! $$$ " * 20 if i % 2 else "."), 1 - i % 2) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").withColumn("n_chars", F.length("text").cast("long"))
