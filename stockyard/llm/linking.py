@@ -18,47 +18,47 @@ from stockyard.session import broadcast_ids, materialize, release_shuffles
 
 #: Every two documents of a bucket are looked at once there are at most so many pairs for each row, or after so many rounds.
 PAIRS_PER_ROW, ROUNDS = 64, 3
-#: So many buckets are remembered at most, to leave out others with the same nodes.
-MOST_SEEN = 1_000_000
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of distinct rows sorted by bucket and node, those that tell something new.
+def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by bucket, size and node, those whose node can have a link in the bucket.
 
-    A node alone in its bucket tells nothing, nor does a bucket with the same nodes as an
-    earlier one. A batch's first and last bucket may go on outside, so they stay.
+    Linked sets have similar sizes, so a bucket is cut where the next size is too far off,
+    and a node alone in what is left goes. Every bucket gets a name made of its nodes, so
+    that those with the same nodes become one. A batch's first and last bucket may go on
+    outside, so they stay and keep their name.
     """
-    seen = set()
     for batch in batches:
         if not batch.num_rows:
             continue
-        bucket, node = batch["bucket"].to_numpy(), batch["node"].to_numpy()
+        bucket, n, node = (batch[c].to_numpy() for c in ("bucket", "n", "node"))
         other = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])])
-        bucket, node, rows = bucket[other], node[other].view(np.uint64), batch.filter(pa.array(other))
-        begins = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        bucket, n, node = bucket[other], n[other], node[other]
+        cuts = (bucket[1:] != bucket[:-1]) | (100 * n[:-1] < percent * n[1:])
+        begins = np.flatnonzero(np.concatenate([[True], cuts]))
         sizes = np.diff(np.append(begins, len(bucket)))
-        mixed = (node ^ (node >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
-        members = np.add.reduceat(mixed ^ (mixed >> np.uint64(28)), begins)
+        mixed = node.view(np.uint64)
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
+        names = np.add.reduceat(mixed ^ (mixed >> np.uint64(28)), begins).view(np.int64)
+        names[[0, -1]] = bucket[begins[[0, -1]]]
         stays = sizes > 1
-        for i in np.flatnonzero(stays).tolist():
-            stays[i] = (name := int(members[i])) not in seen
-            seen.add(name)
         stays[[0, -1]] = True
-        if len(seen) > MOST_SEEN:
-            seen.clear()
-        yield rows.filter(pa.array(np.repeat(stays, sizes)))
+        rows = np.repeat(stays, sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, sizes)[rows]), pa.array(node[rows])], names=["bucket", "node"])
 
 
-def shared_buckets(rows: DataFrame) -> DataFrame:
-    """Rows (bucket, node) without most of those that are alone in their bucket, or in one like another.
+def shared_buckets(rows: DataFrame, percent: int) -> DataFrame:
+    """Distinct (bucket, node) of ``rows`` (bucket, node, n) where another node of the bucket may share ``percent`` of the union.
 
-    Rows are dealt out by range of bucket and node, which spreads a bucket of very many
-    nodes over several tasks.
+    ``n`` is the size of the node's set. Buckets with the same nodes become one, so what is
+    left hardly grows with the chance that unlike sets share a bucket. Rows are dealt out by range of bucket, size and
+    node, which spreads a bucket of very many nodes over several tasks.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_order = rows.repartitionByRange(tasks, "bucket", "node").sortWithinPartitions("bucket", "node")
-    shared = materialize(in_order.mapInArrow(_neighbours, "bucket bigint, node bigint"), "buckets")
+    keys = ["bucket", "n", "node"]
+    in_order = rows.select(keys).repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    shared = materialize(in_order.mapInArrow(lambda batches: _neighbours(batches, percent), "bucket bigint, node bigint"), "buckets")
     del in_order
     release_shuffles(spark)
     return shared.distinct()

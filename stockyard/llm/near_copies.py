@@ -99,8 +99,8 @@ def find_near_copies(docs: DataFrame, percent: int = 80, size: int = 4) -> DataF
     described_nodes = nodes.select("digest", F.col("first.doc_id").alias("node"), *[f"first.{c}" for c in ("n", "sketch", "bands", "rare")])
     nodes = materialize(described_nodes, "distinct-sets")
     # Many texts with a common passage can share a band, though few of them are near copies. Those that are share a rare shingle as well.
-    near = broadcast_ids(shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node")).select("node").distinct())
-    rows = shared_buckets(nodes.join(near, "node", "left_semi").select(F.explode("rare").alias("bucket"), "node"))
+    near = broadcast_ids(shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node", "n"), percent).select("node").distinct())
+    rows = shared_buckets(nodes.join(near, "node", "left_semi").select(F.explode("rare").alias("bucket"), "node", "n"), percent)
     sketches = nodes.select("node", "n", "sketch")
     groups = connected(rows, sketches, docs.select("doc_id", "text"), may_be_linked, lambda text: shingles(text, size), percent)
     ends = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))

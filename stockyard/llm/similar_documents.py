@@ -72,8 +72,7 @@ class Similarity:
     def may_be_linked(self, n: Column, bits: Column, other_n: Column, other_bits: Column) -> Column:
         """Whether sizes and sketches of two sets allow a link."""
         near = 100 * F.least(n, other_n) >= self.percent * F.greatest(n, other_n)
-        changed = F.zip_with(bits, other_bits, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
-        differing = F.aggregate(changed, F.lit(0), lambda total, bits: total + bits)
+        differing = sum(F.bit_count(bits[i].bitwiseXOR(other_bits[i])) for i in range(SKETCH))
         return near & ((100 + self.percent) * differing <= (100 - self.percent) * (n + other_n))
 
     def linked(self, a: bytes, b: bytes) -> bool:
@@ -106,8 +105,8 @@ def find_similar(docs: DataFrame, percent: int, size: int) -> DataFrame:
     nodes = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "set_key", "n", "sketch")
     nodes = materialize(nodes.agg(F.min("doc_id").alias("node")), "shingle-nodes")
     # Signatures go by the key of their set, so that copies of a set count once.
-    signatures = sets.where("doc_id IS NOT NULL").select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("node"))
-    rows = shared_buckets(signatures)
+    signatures = sets.where("doc_id IS NOT NULL").select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("node"), "n")
+    rows = shared_buckets(signatures, percent)
     rows = rows.join(nodes.select(F.col("set_key").alias("key"), F.col("node").alias("first")), F.col("node") == F.col("key"))
     linked = connected(
         rows.select("bucket", F.col("first").alias("node")),

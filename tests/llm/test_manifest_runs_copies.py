@@ -10,6 +10,7 @@ from stockyard.llm import linking
 from stockyard.llm.merkle_manifest import build_manifest, folded_root, record_digest
 from stockyard.llm.near_copies import find_near_copies
 from stockyard.llm.periodic_runs import collapse, find_runs, word_runs
+from stockyard.llm.similar_documents import find_similar
 from stockyard.session import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, root string, runs string, kept string"
@@ -114,17 +115,33 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark, empty):
     assert find_near_copies(empty).count() == 0
 
 
-def test_texts_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
-    compared = []
+def rows_written(monkeypatch, name):
+    """The numbers of rows that linking writes for the purpose ``name``, as they come."""
+    counts = []
 
     def counted(df, purpose):
         written = materialize(df, purpose)
-        compared.extend([written.count()] * (purpose == "pairs"))
+        counts.extend([written.count()] * (purpose == name))
         return written
 
     monkeypatch.setattr(linking, "materialize", counted)
+    return counts
+
+
+def test_texts_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = rows_written(monkeypatch, "pairs")
     passage = " ".join(f"w{i}" for i in range(80))
     rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(25))) for i in range(80)]
     found = find_near_copies(spark.createDataFrame([*rows, (80, rows[7][1] + " end")], "doc_id long, text string"))
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i for i in range(80)} | {80: 7}
     assert 0 < sum(compared) <= 81
+
+
+def test_unlike_sets_that_share_shingles_leave_their_buckets(spark, monkeypatch):
+    met = rows_written(monkeypatch, "bucket-nodes")
+    # Each short text shares a passage with one that is three times as long.
+    texts = [f"a{i} b{i} c{i} d{i} " + " ".join(f"own{i}x{j}" for j in range(n)) for i in range(100) for n in (8, 32)]
+    found = find_similar(spark.createDataFrame([*enumerate(texts), (200, texts[7] + " end")], "doc_id long, text string"), 90, 3)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i for i in range(200)} | {200: 7}
+    # The first and last bucket of each of eight tasks are left, whatever they hold.
+    assert 2 <= sum(met) <= 40
