@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.linking import connected, shared_buckets
-from stockyard.llm.rare_shingles import commonness, rarest
-from stockyard.llm.similar_documents import shingles
+from stockyard.llm.rare_shingles import commonness
+from stockyard.llm.similar_documents import SKETCH as PARITIES
+from stockyard.llm.similar_documents import Similarity, shingles, sketch
 from stockyard.session import broadcast_ids, materialize
 
 #: Bands and the minima in each. Of pairs that are 80 % similar, one in 20 million shares no band.
@@ -77,18 +78,20 @@ def find_near_copies(docs: DataFrame, percent: int = 80, size: int = 4) -> DataF
     left out. Every link that is reported is exact; below 80 percent more would be missed.
     """
 
-    common = commonness(docs, lambda text: shingles(text, size))
+    similarity = Similarity(percent, commonness(docs, lambda text: shingles(text, size)))
 
     def described(text: str | None) -> tuple[int, bytes | None, list[int], list[int], list[int]]:
         hashes = shingles(text, size)
         if not len(hashes):
             return 0, None, [], [], []
-        rare = rarest(hashes, percent, common).view(np.int64).tolist()
-        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), *describe(hashes), rare
-
-    def may_be_linked(n: Column, sketch: Column, other_n: Column, other_sketch: Column) -> Column:
-        near = 100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)
-        changed = [sketch[i].bitwiseXOR(other_sketch[i]) for i in range(SKETCH)]
+        low_bits, bands = describe(hashes)
+        both = sketch(hashes).tolist() + low_bits
+        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), both, bands, similarity.signatures(hashes).tolist()
+
+    def may_be_linked(n: Column, bits: Column, other_n: Column, other_bits: Column) -> Column:
+        # Minima estimate the likeness of sets of any size; parities tell short ones apart that are almost alike enough.
+        near = similarity.may_be_linked(n, bits, other_n, other_bits)
+        changed = [bits[i].bitwiseXOR(other_bits[i]) for i in range(PARITIES, PARITIES + SKETCH)]
         differing = sum(F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(LOW_BITS))) for x in changed)
         return near & (differing <= most_differing(percent))
 

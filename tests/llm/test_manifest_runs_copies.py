@@ -137,6 +137,22 @@ def test_texts_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatc
     assert 0 < sum(compared) <= 81
 
 
+def test_texts_almost_alike_enough_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = rows_written(monkeypatch, "pairs")
+    draw = random.Random(8)
+    texts = []
+    for i in range(80):
+        words = [f"w{j}" for j in range(150)]
+        for at in draw.sample(range(0, 150, 5), 5):
+            words[at] = f"own{i}x{at}"
+        texts.append(" ".join(words))
+    found = find_near_copies(spark.createDataFrame([*enumerate(texts), (80, texts[7] + " end")], "doc_id long, text string"))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    linked = sum(100 * len(a & b) >= 80 * len(a | b) for n, a in enumerate(sets) for b in sets[:n])
+    assert found.where("doc_id = 80").first()["component_id"] <= 7
+    assert sum(compared) <= 3 * (linked + 81)
+
+
 def test_unlike_sets_that_share_shingles_leave_their_buckets(spark, monkeypatch):
     met = rows_written(monkeypatch, "bucket-nodes")
     # Each short text shares a passage with one that is three times as long.
